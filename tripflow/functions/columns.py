@@ -22,7 +22,10 @@ MONEY = "decimal(18,3)"
 # Text standing in for NULL inside a surrogate key, so NULL and '' differ.
 NULL_KEY_TOKEN = "_null_"
 
-_NTZ_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _ntz_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def wall_clock(value: Any) -> Column:
@@ -107,7 +110,7 @@ def fill_default(c: ColumnLike, value: Any) -> Column:
 
 def epoch_seconds(c: ColumnLike) -> Column:
     """Whole seconds between 1970-01-01 00:00:00 and a wall-clock timestamp."""
-    return F.timestamp_diff("SECOND", _NTZ_EPOCH, _col(c).cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", _ntz_epoch(), _col(c).cast("timestamp_ntz"))
 
 
 def minute_boundaries(start: ColumnLike, end: ColumnLike) -> Column:
@@ -152,7 +155,7 @@ def epoch_millis_to_instant(c: ColumnLike) -> Column:
 
 def wall_clock_to_epoch_millis(c: ColumnLike) -> Column:
     """Epoch milliseconds of a wall-clock time read as UTC."""
-    return F.timestamp_diff("MILLISECOND", _NTZ_EPOCH, _col(c).cast("timestamp_ntz"))
+    return F.timestamp_diff("MILLISECOND", _ntz_epoch(), _col(c).cast("timestamp_ntz"))
 
 
 def format_iso(c: ColumnLike) -> Column:

@@ -5,6 +5,7 @@ from tripflow.sinks.writers import (
     csv_to_parquet,
     delete_insert,
     file_size_profile,
+    materialize,
     merge_insert_only,
     merge_upsert,
     read_or_empty,
@@ -24,6 +25,7 @@ __all__ = [
     "csv_to_parquet",
     "delete_insert",
     "file_size_profile",
+    "materialize",
     "merge_insert_only",
     "merge_upsert",
     "read_or_empty",

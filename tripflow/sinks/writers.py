@@ -216,3 +216,14 @@ def rows_after_high_water(source: DataFrame, target: DataFrame | None, column: s
 def append_new_columns(source: DataFrame, target: DataFrame) -> DataFrame:
     """Union with columns aligned by name; columns new to either side are NULL on the other."""
     return target.unionByName(source, allowMissingColumns=True)
+
+
+def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a table at ``path`` (replacing it) and return the stored table.
+
+    Later steps then read the written files instead of recomputing the plan,
+    which also cuts the lineage a lost executor would have to replay.
+    """
+    write_replace(df, path, partition_by)
+    stored = df.sparkSession.read.parquet(path)
+    return stored.select(*df.columns)
