@@ -145,7 +145,7 @@ def month_start(c: ColumnLike) -> Column:
 
 def date_in_zone(c: ColumnLike, zone: str = "UTC") -> Column:
     """Calendar date of an instant as seen in ``zone``."""
-    return F.convert_timezone(F.lit(zone), _col(c)).cast("date")
+    return F.convert_timezone(None, F.lit(zone), _col(c).cast("timestamp")).cast("date")
 
 
 def epoch_millis_to_instant(c: ColumnLike) -> Column:
