@@ -42,28 +42,29 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create or replace the table at ``path`` with ``df``."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create the table if absent and add rows; duplicates are kept."""
-    w = df.write.mode("append")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
-def _spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Range-partition on ``keys`` so a hot partition value is split across tasks.
+def _spread_by(df: DataFrame, partition_col: str) -> DataFrame:
+    """Group rows by their storage partition before a partitioned write.
 
-    Hash partitioning on a day column sends a whole day to one task; range
-    partitioning samples the data and cuts a heavy day into several ranges.
+    The rebalance hint hash-partitions on the partition column, so each day
+    (or month) is written by few tasks into few files, while adaptive
+    execution splits a partition that one hot value makes too large and
+    merges small ones. It needs no sampling pass over the input.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k) for k in keys])
+    return df.hint("rebalance", partition_col)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by: Sequence[str] = (),
@@ -74,7 +75,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by:
     filters on the clustered columns skip data.
     """
     keys = [partition_col, *cluster_by]
-    out = _spread_by(df, keys).sortWithinPartitions(*keys)
+    out = _spread_by(df, partition_col).sortWithinPartitions(*keys)
     w = out.write.mode(mode).partitionBy(partition_col)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
