@@ -62,6 +62,11 @@ def ride_message_decode(spark: SparkSession, root: str) -> DataFrame:
     return msg.valid_messages(topic)
 
 
+def ride_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of either topic that do not match their schema: offset, topic, broker time, raw value."""
+    return msg.quarantined(read_topic(spark, topic_path(root)))
+
+
 def ride_message_publish(spark: SparkSession, root: str) -> DataFrame:
     """October 2019 green and yellow trips published as JSON messages to files standing in for topics."""
     green = load_table(spark, root, "green_trips").filter(F.col("source_file") == f"green_tripdata_{PUBLISH_MONTH}.csv")
@@ -252,6 +257,11 @@ SELECT msg_offset, topic,
 FROM v
 """
 
+RIDE_MESSAGE_QUARANTINE_SQL = f"""
+SELECT msg_offset, topic, msg_timestamp, value FROM ride_messages
+WHERE msg_offset NOT IN (SELECT msg_offset FROM ({RIDE_MESSAGE_DECODE_SQL}))
+"""
+
 _RIDES = f"(SELECT * FROM ({RIDE_MESSAGE_DECODE_SQL}) WHERE topic = '{msg.YELLOW_TOPIC}')"
 _GREEN = f"(SELECT * FROM ({RIDE_MESSAGE_DECODE_SQL}) WHERE topic = '{msg.GREEN_TOPIC}')"
 
