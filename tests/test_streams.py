@@ -122,3 +122,21 @@ def test_session_stream_in_many_batches_equals_batch(spark, sf0001):
     got = sinks.read_sessions(spark, target)
     expected = win.session_counts(msg.valid_messages(topic, msg.GREEN_TOPIC))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_publish_month_messages(spark, odd):
+    from tests.compare import duckdb_rows
+    out = job.ride_message_publish(spark, odd)
+    _, rows = duckdb_rows(odd, f"""
+        SELECT (SELECT COUNT(*) FROM green_trips WHERE source_file = 'green_tripdata_{job.PUBLISH_MONTH}.csv'
+                  AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND trip_distance IS NOT NULL
+                  AND total_amount IS NOT NULL AND lpep_pickup_datetime IS NOT NULL
+                  AND lpep_dropoff_datetime IS NOT NULL),
+               (SELECT COUNT(*) FROM yellow_trips WHERE source_file = 'yellow_tripdata_{job.PUBLISH_MONTH}.csv'
+                  AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND trip_distance IS NOT NULL
+                  AND total_amount IS NOT NULL)""")
+    counts = {r["topic"]: r["count"] for r in out.groupBy("topic").count().collect()}
+    assert counts.get(msg.GREEN_TOPIC, 0) == rows[0][0] and counts.get(msg.YELLOW_TOPIC, 0) == rows[0][1]
+    for r in out.collect():
+        fields = set(json.loads(r["value"]))
+        assert fields == set(msg.GREEN_FIELDS if r["topic"] == msg.GREEN_TOPIC else msg.YELLOW_FIELDS)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import work_dir
-from tripflow.sinks.writers import materialize, write_json
+from tripflow.sinks.writers import materialize
 from tripflow.sources.files import load_table
 from tripflow.sources.topics import read_topic
 from tripflow.streaming import messages as msg
@@ -55,6 +55,21 @@ def ride_stream(spark: SparkSession, source: str, topic: str, start=None) -> Dat
 
 # ---------------------------------------------------------------- batch decode and publish
 
+def publish(messages: DataFrame, target: str, bootstrap: str | None = None) -> None:
+    """Write (topic, value) messages to their topics.
+
+    With ``bootstrap`` the messages go to Kafka; otherwise to one folder of
+    JSON Lines per topic standing in for it. Rows are rebalanced by topic, so
+    a busy topic is still written by many tasks.
+    """
+    if bootstrap:
+        messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap).save()
+        return
+    (messages.hint("rebalance", "topic").write.mode("overwrite").partitionBy("topic")
+     .option("ignoreNullFields", "false").json(target))
+
+
+
 def ride_message_decode(spark: SparkSession, root: str) -> DataFrame:
     """Valid messages of both topics as typed rows; invalid ones written to a quarantine table."""
     topic = read_topic(spark, topic_path(root))
@@ -74,8 +89,8 @@ def ride_message_publish(spark: SparkSession, root: str) -> DataFrame:
         F.col("source_file") == f"yellow_tripdata_{PUBLISH_MONTH}.csv")
     published = msg.encode_green(green).unionByName(msg.encode_yellow(yellow))
     target = work_dir(spark, "published_rides")
-    write_json(published.repartition(F.col("topic")), target)
-    return spark.read.schema("topic string, value string").json(target)
+    publish(published, target)
+    return spark.read.schema("value string, topic string").json(target).select("topic", "value")
 
 
 # ---------------------------------------------------------------- stream runs

@@ -106,8 +106,8 @@ def trip_row_count(spark: SparkSession, root: str) -> DataFrame:
     copy_path = work_dir(spark, "yellow_trips_2020h1")
     write_replace(half_year, copy_path)
     managed = spark.read.parquet(copy_path)
-    return (half_year.agg(F.count(F.lit(1)).alias("external_rows"))
-            .crossJoin(managed.agg(F.count(F.lit(1)).alias("managed_rows"))))
+    return half_year.agg(F.count(F.lit(1)).alias("external_rows")).select(
+        "external_rows", managed.agg(F.count(F.lit(1))).scalar().alias("managed_rows"))
 
 
 # ---------------------------------------------------------------- loads
@@ -190,9 +190,9 @@ def trips_repartition_profile(spark: SparkSession, root: str) -> DataFrame:
     """The November 2020 yellow file rewritten as four files; file count, rows and mean size."""
     target = work_dir(spark, "yellow_2020_11_x4")
     write_repartitioned(an.in_files(_yellow(spark, root), [NOVEMBER_FILE]), target, 4)
-    profile = file_size_profile(spark, target).select(F.col("file_count").cast("bigint"), "avg_file_mb")
-    rows = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count"))
-    return profile.crossJoin(rows).select("file_count", "row_count", "avg_file_mb")
+    rows = spark.read.parquet(target).agg(F.count(F.lit(1))).scalar()
+    return file_size_profile(spark, target).select(F.col("file_count").cast("bigint"), rows.alias("row_count"),
+                                                   "avg_file_mb")
 
 
 def payment_lookup_load(spark: SparkSession, root: str) -> DataFrame:

@@ -208,10 +208,8 @@ def rows_after_high_water(source: DataFrame, target: DataFrame | None, column: s
     """
     if target is None:
         return source
-    mark = target.agg(F.max(column).alias("_high_water"))
-    return (source.crossJoin(F.broadcast(mark))
-            .filter(F.col("_high_water").isNull() | (F.col(column) > F.col("_high_water")))
-            .drop("_high_water"))
+    mark = target.agg(F.max(column)).scalar()
+    return source.filter(mark.isNull() | (F.col(column) > mark))
 
 
 def append_new_columns(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -25,21 +25,18 @@ def take_pages_until_empty(pages: DataFrame, first_page: int = 1,
                            page_col: str = "page", body_col: str = "body") -> DataFrame:
     """Pages ``first_page, first_page+1, ...`` up to, not including, the first empty or missing page.
 
-    Later pages, even non-empty ones, are discarded. Both cut points are found
-    with aggregates, so the pages themselves never leave the executors.
+    Later pages, even non-empty ones, are discarded. The cut point is one
+    scalar aggregate, so the pages themselves never leave the executors.
     """
     p = pages.select(F.col(page_col).alias("page"), F.col(body_col).alias("body"))
     p = p.filter(F.col("page") >= first_page)
     present = p.select("page").distinct()
-    candidates = (present.select((F.col("page") + 1).alias("page"))
-                  .unionByName(p.sparkSession.range(first_page, first_page + 1).select(F.col("id").alias("page"))))
-    first_missing = candidates.join(present, "page", "left_anti").agg(F.min("page").alias("stop_missing"))
-    first_empty = p.filter(_is_empty_body(F.col("body"))).agg(F.min("page").alias("stop_empty"))
-    stop = first_missing.crossJoin(first_empty).select(
-        F.least(F.col("stop_missing"), F.coalesce(F.col("stop_empty"), F.col("stop_missing"))).alias("stop"))
-    # ``stop`` is a single row, so this join is a broadcast of one value.
-    return (p.join(F.broadcast(stop), F.col("page") < F.col("stop"), "inner")
-            .drop("stop"))
+    # Candidates for the first missing page: the first page and every successor of a present page.
+    first = p.sparkSession.range(first_page, first_page + 1).select(F.col("id").alias("page"))
+    missing = present.select((F.col("page") + 1).alias("page")).unionByName(first).join(present, "page", "left_anti")
+    empty = p.filter(_is_empty_body(F.col("body"))).select("page")
+    stop = missing.unionByName(empty).agg(F.min("page")).scalar()
+    return p.filter(F.col("page") < stop)
 
 
 def fetch_pages(spark: SparkSession, fetch: Callable[[int], str | None],
