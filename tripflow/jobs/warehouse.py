@@ -159,8 +159,16 @@ def trips_in_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_schema_contract(spark: SparkSession, root: str) -> DataFrame:
-    """Contract report of the built fact: one row per declared (or undeclared) column."""
-    return q.contract_report(fact(spark, root), wh.FACT_CONTRACT)
+    """Contract report of the built fact, one row per declared (or undeclared) column.
+
+    The fact is written only when every column conforms; otherwise the write
+    is refused and the report shows why.
+    """
+    built = fact(spark, root)
+    report = q.contract_report(built, wh.FACT_CONTRACT)
+    if all(r["ok"] for r in report.select("ok").collect()):
+        build_fact(spark, root, work_dir(spark, "fct_trips"))
+    return report
 
 
 def warehouse_tests(spark: SparkSession, root: str, raise_on_failure: bool = False) -> DataFrame:

@@ -71,7 +71,10 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], gap: str,
 
     First within fixed time buckets (spreading a busy key over many tasks),
     then across buckets; merging is associative, so the result equals one
-    global pass.
+    global pass. After the first pass a bucket holds at most
+    ``bucket / gap + 1`` sessions per key (13 per hour for a 5-minute gap),
+    so the second pass per key is bounded by the time span covered, however
+    many events a busy key has.
     """
     bucket = F.floor(F.unix_seconds(F.col("start")) / bucket_seconds)
     local = _merge_pass(intervals.withColumn("_bucket", bucket), [*keys, "_bucket"], gap).drop("_bucket")
