@@ -182,3 +182,19 @@ def test_epoch_millis_round_trip(spark):
     assert row["s"] == "2024-11-01 02:55:02"
     ntz = spark.createDataFrame([(dt.datetime(2024, 11, 1, 2, 55, 2),)], "t timestamp_ntz")
     assert ntz.select(fc.wall_clock_to_epoch_millis("t")).collect()[0][0] == 1730429702000
+
+
+def test_event_time_from_wall_clock(spark):
+    from tripflow.streaming.windows import with_event_time
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 30, 23, 59, 59),)], "ts timestamp_ntz")
+    out = with_event_time(df, "ts")
+    assert dict(out.dtypes)["ts"] == "timestamp"
+    got = out.select(F.unix_seconds("ts")).collect()[0][0]
+    assert got == int(dt.datetime(2024, 1, 30, 23, 59, 59, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_kafka_options_from_broker_time():
+    from tripflow.sources.topics import kafka_options
+    opts = kafka_options("broker:9092", "rides", dt.datetime(2025, 10, 20))
+    assert opts["startingTimestamp"] == "1760918400000" and opts["subscribe"] == "rides"
+    assert kafka_options("b:1", "t")["startingOffsets"] == "earliest"

@@ -23,6 +23,7 @@ from tripflow.functions.columns import (
     instant,
     wall_clock,
     wall_clock_to_epoch_millis,
+    wall_clock_to_instant,
 )
 
 __all__ = [
@@ -47,4 +48,5 @@ __all__ = [
     "instant",
     "wall_clock",
     "wall_clock_to_epoch_millis",
+    "wall_clock_to_instant",
 ]

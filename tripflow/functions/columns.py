@@ -158,6 +158,11 @@ def wall_clock_to_epoch_millis(c: ColumnLike) -> Column:
     return F.timestamp_diff("MILLISECOND", _ntz_epoch(), _col(c).cast("timestamp_ntz"))
 
 
+def wall_clock_to_instant(c: ColumnLike) -> Column:
+    """A wall-clock time read as UTC, as an instant (``timestamp``)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _ntz_epoch(), _col(c).cast("timestamp_ntz")))
+
+
 def format_iso(c: ColumnLike) -> Column:
     """Wall-clock timestamp as ``yyyy-MM-ddTHH:mm:ss`` text (seconds precision)."""
     return F.date_format(_col(c).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss")

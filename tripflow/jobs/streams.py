@@ -11,6 +11,7 @@ session's shared work folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from tripflow.streaming import messages as msg
 from tripflow.streaming import sinks
 from tripflow.streaming import windows as win
 
+log = logging.getLogger(__name__)
+
 PUBLISH_MONTH = "2019-10"
 REPLAY_FROM = dt.datetime(2025, 10, 20, tzinfo=dt.timezone.utc)
 TOP_K = 3
@@ -90,6 +93,9 @@ def ride_message_publish(spark: SparkSession, root: str) -> DataFrame:
     published = msg.encode_green(green).unionByName(msg.encode_yellow(yellow))
     target = work_dir(spark, "published_rides")
     publish(published, target)
+    stored = spark.read.schema("value string, topic string").json(target)
+    sent, offered = stored.count(), green.count() + yellow.count()
+    log.info("published %d ride messages; %d rows rejected for missing fields", sent, offered - sent)
     return spark.read.schema("value string, topic string").json(target).select("topic", "value")
 
 

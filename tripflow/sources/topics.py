@@ -35,14 +35,27 @@ def kafka_options(bootstrap: str, topics: str, start: str | dt.datetime = "earli
     return opts
 
 
+def read_kafka(spark: SparkSession, bootstrap: str, topics: str, stream: bool = False,
+               start: str | dt.datetime = "earliest") -> DataFrame:
+    """Read Kafka topics into the topic row shape (offset, topic, partition, broker time, text value)."""
+    reader = (spark.readStream if stream else spark.read).format("kafka")
+    raw = reader.options(**kafka_options(bootstrap, topics, start)).load()
+    return raw.select(F.col("offset").alias("msg_offset"), "topic", F.col("partition").alias("msg_partition"),
+                      F.col("timestamp").alias("msg_timestamp"), F.col("value").cast("string").alias("value"))
+
+
 def read_topic(spark: SparkSession, path: str, stream: bool = False,
                start: str | dt.datetime = "earliest",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a topic folder (or one Parquet file) as a batch or a stream.
 
     ``start`` is ``"earliest"`` or a broker time: messages stamped before it
-    are not read, whatever their event time.
+    are not read, whatever their event time. ``kafka://host:port/topic1,topic2``
+    reads the same rows from Kafka.
     """
+    if path.startswith("kafka://"):
+        bootstrap, _, topics = path.removeprefix("kafka://").partition("/")
+        return read_kafka(spark, bootstrap, topics, stream, start)
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(TOPIC_SCHEMA)
     if max_files_per_trigger and stream:

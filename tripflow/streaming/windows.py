@@ -15,6 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tripflow.functions.columns import wall_clock_to_instant
+
+
+def with_event_time(df: DataFrame, column: str = "event_time", delay: str = "5 seconds") -> DataFrame:
+    """Declare ``column`` as event time with a watermark trailing the latest event by ``delay``.
+
+    Wall-clock (``timestamp_ntz``) columns are read as UTC instants first,
+    since watermarks need instants.
+    """
+    if dict(df.dtypes)[column] == "timestamp_ntz":
+        df = df.withColumn(column, wall_clock_to_instant(column))
+    return df.withWatermark(column, delay)
+
 
 def _window_cols(size: str, slide: str | None, time_col: str) -> Column:
     return F.window(time_col, size, slide) if slide else F.window(time_col, size)
