@@ -25,6 +25,8 @@ CASES = [
     (job.monthly_zone_revenue, job.MONTHLY_ZONE_REVENUE_SQL),
     (job.best_zone_in_year, job.BEST_ZONE_IN_YEAR_SQL),
     (job.trips_in_month, job.TRIPS_IN_MONTH_SQL),
+    (job.warehouse_tests, job.WAREHOUSE_DATA_TESTS_SQL),
+    (job.source_freshness, job.SOURCE_FRESHNESS_CHECK_SQL),
 ]
 
 
@@ -33,7 +35,7 @@ def test_matches_reference_sql(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+@pytest.mark.parametrize("fn,sql", CASES[:8] + CASES[-2:], ids=[c[0].__name__ for c in CASES[:8] + CASES[-2:]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
 

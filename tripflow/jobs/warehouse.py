@@ -368,3 +368,67 @@ SELECT CAST(SUM(total_monthly_trips) AS BIGINT) AS total_trips
 FROM ({MONTHLY_ZONE_REVENUE_SQL})
 WHERE service_type = '{TRIPS_IN_MONTH_SERVICE}' AND revenue_month = DATE '{TRIPS_IN_MONTH}-01'
 """
+
+
+def _not_null_sql(model: str, source: str, column: str) -> str:
+    return (f"SELECT '{model}' AS model, 'not_null' AS test, '{column}' AS column_name, "
+            f"COUNT(*) FILTER (WHERE {column} IS NULL) AS failures FROM ({source})")
+
+
+def _unique_sql(model: str, source: str, column: str) -> str:
+    return (f"SELECT '{model}', 'unique', '{column}', (SELECT COUNT(*) FROM (SELECT {column} FROM ({source}) "
+            f"WHERE {column} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1))")
+
+
+def _accepted_sql(model: str, source: str, column: str, values: str) -> str:
+    return (f"SELECT '{model}', 'accepted_values', '{column}', COUNT(DISTINCT {column}) FILTER "
+            f"(WHERE {column} IS NOT NULL AND {column} NOT IN ({values})) FROM ({source})")
+
+
+def _relationship_sql(model: str, source: str, column: str) -> str:
+    return (f"SELECT '{model}', 'relationships', '{column}', COUNT(*) FROM ({source}) s "
+            f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT LocationID FROM taxi_zones)")
+
+
+_SERVICES = "'Green', 'Yellow'"
+_TRIP_COLUMNS = ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")
+
+WAREHOUSE_DATA_TESTS_SQL = "SELECT model, test, column_name, CAST(failures AS BIGINT) AS failures, " \
+    "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n" + "\nUNION ALL ".join([
+        _not_null_sql("stage_green_trips", STAGED_GREEN_SQL, "vendor_id"),
+        _not_null_sql("stage_green_trips", STAGED_GREEN_SQL, "pickup_datetime"),
+        _not_null_sql("stage_yellow_trips", STAGED_YELLOW_SQL, "vendor_id"),
+        _not_null_sql("stage_yellow_trips", STAGED_YELLOW_SQL, "pickup_datetime"),
+        *[_not_null_sql("trips_enriched", ENRICHED_SQL, c) for c in _TRIP_COLUMNS],
+        _unique_sql("trips_enriched", ENRICHED_SQL, "trip_id"),
+        _accepted_sql("trips_enriched", ENRICHED_SQL, "service_type", _SERVICES),
+        *[_not_null_sql("trip_fact_build", FACT_SQL, c) for c in _TRIP_COLUMNS],
+        _unique_sql("trip_fact_build", FACT_SQL, "trip_id"),
+        _accepted_sql("trip_fact_build", FACT_SQL, "service_type", _SERVICES),
+        _relationship_sql("trip_fact_build", FACT_SQL, "pickup_location_id"),
+        _relationship_sql("trip_fact_build", FACT_SQL, "dropoff_location_id"),
+        _not_null_sql("zone_dimension", ZONE_DIMENSION_SQL, "location_id"),
+        _unique_sql("zone_dimension", ZONE_DIMENSION_SQL, "location_id"),
+        _not_null_sql("vendor_dimension", VENDOR_DIMENSION_SQL, "vendor_id"),
+        _unique_sql("vendor_dimension", VENDOR_DIMENSION_SQL, "vendor_id"),
+        *[_not_null_sql("monthly_zone_revenue", MONTHLY_ZONE_REVENUE_SQL, c)
+          for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount",
+                    "total_monthly_trips")],
+        _accepted_sql("monthly_zone_revenue", MONTHLY_ZONE_REVENUE_SQL, "service_type", _SERVICES),
+        "SELECT 'monthly_zone_revenue', 'unique_combination', 'pickup_zone,revenue_month,service_type', "
+        f"(SELECT COUNT(*) FROM (SELECT 1 FROM ({MONTHLY_ZONE_REVENUE_SQL}) GROUP BY pickup_zone, revenue_month, "
+        "service_type HAVING COUNT(*) > 1))",
+        _not_null_sql("payment_type_lookup", "SELECT * FROM payment_type_lookup", "payment_type"),
+        _unique_sql("payment_type_lookup", "SELECT * FROM payment_type_lookup", "payment_type"),
+    ]) + "\n)"
+
+SOURCE_FRESHNESS_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS source, MAX({column}) AS max_loaded_at,
+       epoch(TIMESTAMP '{FRESHNESS_NOW}' - MAX({column})) / 3600.0 AS age_hours,
+       CASE WHEN MAX({column}) IS NULL THEN 'error'
+            WHEN epoch(TIMESTAMP '{FRESHNESS_NOW}' - MAX({column})) / 3600.0 > 48 THEN 'error'
+            WHEN epoch(TIMESTAMP '{FRESHNESS_NOW}' - MAX({column})) / 3600.0 > 24 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM {table}""" for name, table, column in [("yellow", "yellow_trips", "tpep_pickup_datetime"),
+                                            ("green", "green_trips", "lpep_pickup_datetime"),
+                                            ("fhv", "fhv_trips", "pickup_datetime")])
