@@ -140,3 +140,15 @@ def test_publish_month_messages(spark, odd):
     for r in out.collect():
         fields = set(json.loads(r["value"]))
         assert fields == set(msg.GREEN_FIELDS if r["topic"] == msg.GREEN_TOPIC else msg.YELLOW_FIELDS)
+
+
+def test_tolerated_lateness_counts_in_final_window(spark):
+    # Made-up events: second 7, then second 4 (within the 5-second delay), then second 30 closing window 0.
+    base = work_dir(spark, "test_tolerated_topic")
+    _topic(spark, [[_green(1, 7)], [_green(2, 4)], [_green(3, 30)]], base)
+    stream = msg.valid_messages(read_topic(spark, base, stream=True, max_files_per_trigger=1))
+    final = work_dir(spark, "test_tolerated_final")
+    windows = win.tumbling_counts(stream.withWatermark("event_time", "5 seconds"), "10 seconds")
+    sinks.start_append(windows, final, work_dir(spark, "test_tolerated_final-ckpt"), available_now=True)
+    first = [r["num_trips"] for r in spark.read.parquet(final).collect() if r["window_start"].second == 0]
+    assert first == [2]

@@ -65,10 +65,13 @@ def daily_payment_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interval_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The interval job's declared checks over the lookup, the staged trips and the report."""
-    staged = iv.stage(load_table(spark, root, "trip_extracts"), load_table(spark, root, "payment_lookup"),
-                      *STAGE_RANGE)
-    report = iv.daily_report(staged)
+    """The interval job's declared checks over the lookup, the stored staged trips and the stored report.
+
+    Staging and the report are run (and stored) first, so each check reads
+    the stored asset's few columns instead of recomputing the dedup.
+    """
+    staged = interval_staging(spark, root)
+    report = report_run(staged, work_dir(spark, "trips_report"), *STAGE_RANGE)
     return iv.quality_report(load_table(spark, root, "payment_lookup"), staged, report, *STAGE_RANGE)
 
 
