@@ -27,6 +27,10 @@ CASES = [
     (job.dropoff_day_partitioned_trips, job.DROPOFF_DAY_PARTITIONED_TRIPS_SQL),
     (job.payment_lookup_load, job.PAYMENT_LOOKUP_LOAD_SQL),
     (job.raw_trip_landing, job.RAW_TRIP_LANDING_SQL),
+    (job.yellow_month_load, job.YELLOW_MONTH_LOAD_SQL),
+    (job.green_month_load, job.GREEN_MONTH_LOAD_SQL),
+    (job.monthly_backfill, job.MONTHLY_BACKFILL_SQL),
+    (job.rows_by_file_prefix, job.ROWS_BY_FILE_PREFIX_SQL),
 ]
 
 

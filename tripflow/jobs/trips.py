@@ -310,3 +310,33 @@ first AS (SELECT h, MIN(source_file) AS f FROM tagged GROUP BY h)
 SELECT t.source_file AS filename, COUNT(*) AS row_count
 FROM tagged t JOIN first USING (h) WHERE t.source_file = first.f GROUP BY 1
 """
+
+
+def _row_hash_sql(prefix: str) -> str:
+    fields = ["VendorID", f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime", "PULocationID",
+              "DOLocationID", "fare_amount", "trip_distance"]
+    return "md5(concat_ws('', " + ", ".join(f"coalesce(CAST({f} AS VARCHAR), '')" for f in fields) + "))"
+
+
+def _month_load_sql(service: str, prefix: str) -> str:
+    columns = ", ".join(f.name for f in ld.SCHEMAS[service].fields)
+    return (f"SELECT {_row_hash_sql(prefix)} AS unique_row_id, source_file AS filename, {columns} "
+            f"FROM {service}_trips WHERE source_file = '{service}_tripdata_{LOAD_MONTH}.csv'")
+
+
+YELLOW_MONTH_LOAD_SQL = _month_load_sql("yellow", "tpep")
+GREEN_MONTH_LOAD_SQL = _month_load_sql("green", "lpep")
+
+MONTHLY_BACKFILL_SQL = f"""
+WITH tagged AS (
+  SELECT {_row_hash_sql("tpep")} AS unique_row_id, source_file AS filename,
+         {", ".join(f.name for f in ld.YELLOW_SCHEMA.fields)}
+  FROM yellow_trips
+  WHERE source_file BETWEEN 'yellow_tripdata_{BACKFILL_RANGE[0]}.csv' AND 'yellow_tripdata_{BACKFILL_RANGE[1]}.csv'),
+first AS (SELECT unique_row_id, MIN(filename) AS first_file FROM tagged GROUP BY 1)
+SELECT t.* FROM tagged t JOIN first f ON t.unique_row_id = f.unique_row_id AND t.filename = f.first_file
+"""
+
+ROWS_BY_FILE_PREFIX_SQL = f"""
+SELECT COUNT(*) FILTER (WHERE starts_with(filename, '{FILE_PREFIX}')) AS row_count FROM ({MONTHLY_BACKFILL_SQL})
+"""
