@@ -17,7 +17,8 @@ from tripflow.operators import quality as q
 from tripflow.plans import analytics as an
 from tripflow.plans import loads as ld
 from tripflow.session import work_dir
-from tripflow.sinks.writers import file_size_profile, write_partitioned, write_repartitioned, write_replace
+from tripflow.sinks.writers import (file_size_profile, write_jdbc, write_partitioned, write_repartitioned,
+                                    write_replace)
 from tripflow.sources.files import create_external_table, load_table, monthly_file_names, months_between
 
 # Parameters of the published answers.
@@ -207,6 +208,22 @@ def payment_lookup_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def copy_to_database(spark: SparkSession, root: str, url: str, properties: dict[str, str] | None = None,
+                     batch_size: int = 10_000) -> None:
+    """Copy the green trips and the zone lookup into database tables over JDBC.
+
+    The trip table is created or replaced from the source schema, then rows
+    are appended in batches of ``batch_size`` from every task in parallel; the
+    zone table is replaced. A rerun leaves the same tables, not doubled ones.
+    Column names keep their case (the JDBC dialect quotes them).
+    """
+    green = load_table(spark, root, "green_trips")
+    write_jdbc(green.limit(0), url, "green_trips", mode="overwrite", properties=properties)
+    write_jdbc(green, url, "green_trips", mode="append", batch_size=batch_size, properties=properties)
+    write_jdbc(load_table(spark, root, "taxi_zones"), url, "taxi_zones", mode="overwrite",
+               properties=properties)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _HALF_YEAR_IN = ", ".join(f"'{f}'" for f in HALF_YEAR_FILES)
