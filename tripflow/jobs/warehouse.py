@@ -104,11 +104,13 @@ def build_fact(spark: SparkSession, root: str, target: str) -> DataFrame:
     """
     built = q.enforce_contract(fact(spark, root), wh.FACT_CONTRACT)
     write_partitioned(wh.with_pickup_month(built), target, "pickup_month")
-    return read_fact(spark, target)
+    return read_fact(spark, target, merge_schema=False)
 
 
-def read_fact(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(target).select(*wh.FACT)
+def read_fact(spark: SparkSession, target: str, merge_schema: bool = True) -> DataFrame:
+    """The stored fact; ``merge_schema`` reconciles partitions written before a column was added."""
+    reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
+    return reader.parquet(target).select(*wh.FACT)
 
 
 def trip_fact_build(spark: SparkSession, root: str) -> DataFrame:
