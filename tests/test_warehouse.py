@@ -17,6 +17,7 @@ CASES = [
     (job.stage_yellow_trips, job.STAGED_YELLOW_SQL),
     (job.stage_fhv_trips, job.STAGED_FHV_SQL),
     (job.fhv_staged_count, job.FHV_STAGED_COUNT_SQL),
+    (job.fhv_monthly_trips, job.FHV_MONTHLY_TRIPS_SQL),
     (job.trips_unioned_table, job.UNIONED_SQL),
     (job.trips_enriched_table, job.ENRICHED_SQL),
     (job.zone_dimension, job.ZONE_DIMENSION_SQL),
@@ -35,7 +36,7 @@ def test_matches_reference_sql(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:8] + CASES[-2:], ids=[c[0].__name__ for c in CASES[:8] + CASES[-2:]])
+@pytest.mark.parametrize("fn,sql", CASES[:9] + CASES[-2:], ids=[c[0].__name__ for c in CASES[:9] + CASES[-2:]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
 

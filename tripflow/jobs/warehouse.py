@@ -75,6 +75,11 @@ def fhv_staged_count(spark: SparkSession, root: str) -> DataFrame:
     return stage_fhv_trips(spark, root).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def fhv_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips per pickup month and dispatching base, from the staged for-hire view."""
+    return wh.fhv_monthly_trips(stage_fhv_trips(spark, root))
+
+
 def trips_unioned_table(spark: SparkSession, root: str) -> DataFrame:
     """Green and yellow trips in one stored table tagged by service."""
     return materialize(unioned(spark, root), work_dir(spark, "trips_unioned"))
@@ -276,6 +281,12 @@ FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
 
 FHV_STAGED_COUNT_SQL = f"SELECT COUNT(*) AS row_count FROM ({STAGED_FHV_SQL})"
 
+FHV_MONTHLY_TRIPS_SQL = f"""
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, dispatching_base_num,
+       COUNT(*) AS trips, COUNT(DISTINCT pickup_location_id) AS pickup_zones
+FROM ({STAGED_FHV_SQL}) GROUP BY 1, 2
+"""
+
 UNIONED_SQL = f"""
 SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
        dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount,

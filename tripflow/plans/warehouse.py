@@ -158,6 +158,17 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
     )
 
 
+def fhv_monthly_trips(staged_fhv: DataFrame) -> DataFrame:
+    """For-hire trips per pickup month and dispatching base, with pickup zones seen.
+
+    A base that dominates the table is combined map-side before the shuffle,
+    so it costs one partial row per task.
+    """
+    return (staged_fhv.groupBy(month_start("pickup_datetime").alias("pickup_month"), "dispatching_base_num")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_distinct("pickup_location_id").alias("pickup_zones")))
+
+
 def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Staged green and yellow trips in one table tagged 'Green' / 'Yellow'.
 
