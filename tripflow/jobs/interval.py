@@ -38,7 +38,8 @@ def staging_run(spark: SparkSession, root: str, target: str, start: str, end: st
     staged = iv.stage(load_table(spark, root, "trip_extracts"), load_table(spark, root, "payment_lookup"),
                       start, end)
     replace_interval(staged.withColumn("pickup_date", F.col("pickup_datetime").cast("date")), target,
-                     "pickup_datetime", start, end, partition_col="pickup_date")
+                     "pickup_datetime", start, end, partition_col="pickup_date",
+                     staging_path=work_dir(spark, "staging_batch"))
     return spark.read.parquet(target).select(*iv.STAGED)
 
 
@@ -50,7 +51,8 @@ def interval_staging(spark: SparkSession, root: str) -> DataFrame:
 def report_run(staged: DataFrame, target: str, start: str, end: str) -> DataFrame:
     """Replace the interval's dates in the daily report at ``target``; return the report."""
     report = iv.daily_report(staged)
-    replace_interval(report, target, "trip_date", start, end, partition_col="trip_date")
+    replace_interval(report, target, "trip_date", start, end, partition_col="trip_date",
+                     staging_path=work_dir(staged.sparkSession, "report_batch"))
     return staged.sparkSession.read.parquet(target).select(*iv.REPORT_KEY, "trip_count", "total_revenue",
                                                            "total_tips", "avg_trip_distance")
 

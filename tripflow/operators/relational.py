@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from tripflow.functions.columns import wall_clock
 
 # Largest dimension (rows) that lookups broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 OrderSpec = str | Column
 

@@ -59,11 +59,12 @@ def embed_texts(df: DataFrame, text_col: str, embed: Embedder | None = None,
     return df.withColumn(out_col, run(F.col(text_col)))
 
 
-def _top_k_block(qids: np.ndarray, qmat: np.ndarray, k: int):
-    """A mapInPandas function scoring chunk batches against one block of questions."""
-    qnorm = np.linalg.norm(qmat, axis=1)
+def _top_k_block(block, k: int):
+    """A mapInPandas function scoring chunk batches against one broadcast block of questions."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        qids, qmat = block.value
+        qnorm = np.linalg.norm(qmat, axis=1)
         best_ids = np.empty((len(qids), 0), dtype=np.int64)
         best_scores = np.empty((len(qids), 0), dtype=np.float64)
         for batch in batches:
@@ -106,7 +107,9 @@ def nearest_chunks(questions: DataFrame, chunks: DataFrame, k: int = 3) -> DataF
             break
         qids = np.array([r["question_id"] for r in block], dtype=np.int64)
         qmat = np.stack([np.asarray(r["embedding"], dtype=np.float64) for r in block])
-        blocks.append(usable.mapInPandas(_top_k_block(qids, qmat, k), CANDIDATE_SCHEMA))
+        # Shipped once per executor, not with every task.
+        shared = spark.sparkContext.broadcast((qids, qmat))
+        blocks.append(usable.mapInPandas(_top_k_block(shared, k), CANDIDATE_SCHEMA))
         if len(block) < QUESTION_BLOCK:
             break
         offset += QUESTION_BLOCK

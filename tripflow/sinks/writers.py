@@ -157,19 +157,23 @@ def _small(df: DataFrame, limit: int = 100_000) -> bool:
 
 def replace_interval(source: DataFrame, target_path: str, column: str,
                      start: dt.datetime | dt.date, end: dt.datetime | dt.date,
-                     partition_col: str) -> None:
+                     partition_col: str, staging_path: str | None = None) -> None:
     """Delete the target's rows with ``column`` in ``[start, end)``, then insert ``source``.
 
     The target is partitioned by ``partition_col`` (the calendar day of
     ``column``). Days of the interval are rewritten as (old rows outside the
     interval) plus new rows; a day left with no rows is replaced by an empty
-    file, so deleted rows never reappear.
+    file, so deleted rows never reappear. With ``staging_path`` the batch is
+    stored there first, so its plan runs once for both the day listing and the
+    write.
     """
     spark = source.sparkSession
     lo, hi = wall_clock(start), wall_clock(end)
     if not table_exists(spark, target_path):
         write_partitioned(source, target_path, partition_col)
         return
+    if staging_path:
+        source = materialize(source, staging_path)
     target = spark.read.option("mergeSchema", "true").parquet(target_path)
     lo_day, hi_day = lo.cast("date"), hi.cast("date")
     in_days = (F.col(partition_col) >= lo_day) & (F.col(partition_col) <= hi_day)
