@@ -198,3 +198,12 @@ def test_kafka_options_from_broker_time():
     opts = kafka_options("broker:9092", "rides", dt.datetime(2025, 10, 20))
     assert opts["startingTimestamp"] == "1760918400000" and opts["subscribe"] == "rides"
     assert kafka_options("b:1", "t")["startingOffsets"] == "earliest"
+
+
+def test_exact_sum_matches_decimal_sum(spark):
+    from decimal import Decimal
+    df = spark.createDataFrame([(Decimal("1.005"),), (Decimal("-2.333"),), (None,), (Decimal("99999999.999"),)],
+                               "v decimal(18,3)")
+    row = df.agg(fc.exact_sum("v").alias("a"), F.sum("v").alias("b")).collect()[0]
+    assert row["a"] == row["b"] == Decimal("99999998.671")
+    assert df.filter("v is null").agg(fc.exact_sum("v")).collect()[0][0] is None

@@ -7,6 +7,7 @@ from tripflow.functions.columns import (
     duration_hours,
     epoch_millis_to_instant,
     epoch_seconds,
+    exact_sum,
     fill_default,
     format_iso,
     map_codes,
@@ -32,6 +33,7 @@ __all__ = [
     "duration_hours",
     "epoch_millis_to_instant",
     "epoch_seconds",
+    "exact_sum",
     "fill_default",
     "format_iso",
     "map_codes",

@@ -93,6 +93,19 @@ def to_decimal(c: ColumnLike, data_type: str = MONEY) -> Column:
     return _col(c).cast(data_type)
 
 
+def exact_sum(c: ColumnLike, scale: int = 3) -> Column:
+    """Exact sum of a ``decimal(p, scale)`` column, as ``decimal(38, scale)``.
+
+    The values are summed as whole units of ``10**-scale`` in a ``bigint``,
+    which keeps the aggregate on fixed-width, code-generated buffers (a
+    decimal sum of this precision would use arbitrary-precision buffers). An
+    overflow fails the job rather than wrapping.
+    """
+    unit = 10 ** scale
+    units = F.sum((_col(c) * F.lit(unit)).cast("bigint"))
+    return (units.cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{scale})")
+
+
 def map_codes(c: ColumnLike, mapping: Mapping[Any, Any]) -> Column:
     """``CASE`` over literal codes with no ``ELSE``: other codes give NULL."""
     c = _col(c)

@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegralType
 
 from tripflow.functions.columns import (
     MONEY,
+    exact_sum,
     fill_default,
     map_codes,
     minute_boundaries,
@@ -230,18 +231,17 @@ def dim_vendors(fact: DataFrame) -> DataFrame:
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Per pickup zone ('Unknown Zone' for NULL), month and service: money sums, trips, averages.
 
-    Sums are exact decimals; averages divide the exact sum by the count of
-    non-NULL values.
+    Sums are exact (summed as whole thousandths); averages divide the exact
+    sum by the count of non-NULL values.
     """
     keyed = fact.withColumns({"pickup_zone": fill_default("pickup_zone", "Unknown Zone"),
                               "revenue_month": month_start("pickup_datetime")})
-    sums = [F.sum(c).cast("decimal(38,3)").alias(f"revenue_monthly_{'fare' if c == 'fare_amount' else c}")
-            for c in MONEY_COLUMNS]
+    sums = [exact_sum(c).alias(f"revenue_monthly_{'fare' if c == 'fare_amount' else c}") for c in MONEY_COLUMNS]
     return keyed.groupBy(*MART_KEY).agg(
         *sums,
         F.count(F.lit(1)).alias("total_monthly_trips"),
         (F.sum("passenger_count").cast("double") / F.count("passenger_count")).alias("avg_monthly_passenger_count"),
-        (F.sum("trip_distance").cast("double") / F.count("trip_distance")).alias("avg_monthly_trip_distance"),
+        (exact_sum("trip_distance").cast("double") / F.count("trip_distance")).alias("avg_monthly_trip_distance"),
     )
 
 
