@@ -1,4 +1,4 @@
-"""Ride messages and streaming windows: reference SQL, stream-equals-batch and late data."""
+"""Ride messages and streaming windows: SQL statements, stream-equals-batch and late data."""
 
 from __future__ import annotations
 
@@ -35,12 +35,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_sql_statement(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("fn,sql", CASES[:10], ids=[c[0].__name__ for c in CASES[:10]])
-def test_matches_reference_sql_on_odd_rows(spark, odd, fn, sql):
+def test_matches_sql_statement_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
 
 

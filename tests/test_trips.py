@@ -35,12 +35,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_sql_statement(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, fn, sql):
+def test_matches_sql_statement_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
 
 
@@ -86,7 +86,7 @@ def test_backfill_equals_ordered_month_loads(spark, odd):
     assert one_job.exceptAll(stepwise).count() == 0 and stepwise.exceptAll(one_job).count() == 0
 
 
-def test_backfill_file_counts_match_reference(spark, sf001):
+def test_backfill_file_counts_match_sql_statement(spark, sf001):
     got = job.monthly_backfill(spark, sf001).groupBy("filename").agg(F.count(F.lit(1)).alias("row_count"))
     assert_same_rows(got, sf001, job.MONTHLY_BACKFILL_COUNT_SQL)
 

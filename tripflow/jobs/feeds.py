@@ -85,7 +85,7 @@ def prompt_assembly(spark: SparkSession, root: str) -> DataFrame:
     return rt.build_prompts(questions, hits, chunks, SYSTEM_MESSAGE)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions as SQL (DuckDB)
 
 PRODUCT_FIELD_PROJECTION_SQL = """
 WITH p AS (

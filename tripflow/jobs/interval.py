@@ -84,7 +84,7 @@ def refresh_report_dates(batch: DataFrame, target: str) -> DataFrame:
                                                           "total_tips", "avg_trip_distance")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions as SQL (DuckDB)
 
 INTERVAL_STAGING_SQL = f"""
 WITH w AS (

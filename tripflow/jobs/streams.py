@@ -217,7 +217,7 @@ def best_tip_hours(spark: SparkSession, root: str) -> DataFrame:
     return win.top_k(hourly_tip_totals(spark, root), "total_tip", ["window_start"], TOP_K)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions as SQL (DuckDB)
 # Validity is decided from each field's JSON type, independently of Spark's parser.
 
 def _int_ok(field: str) -> str:

@@ -224,7 +224,7 @@ def copy_to_database(spark: SparkSession, root: str, url: str, properties: dict[
                properties=properties)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions as SQL (DuckDB)
 
 _HALF_YEAR_IN = ", ".join(f"'{f}'" for f in HALF_YEAR_FILES)
 

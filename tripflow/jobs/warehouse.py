@@ -235,7 +235,7 @@ def source_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_NOW,
     return report
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions as SQL (DuckDB)
 # The same models written as plain SQL over the raw tables, used by the tests
 # as an independent statement of what each job returns.
 
