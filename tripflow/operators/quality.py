@@ -16,7 +16,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from tripflow.operators.relational import sized_broadcast
 
@@ -115,15 +114,6 @@ def enforce_contract(df: DataFrame, contract: Sequence[ColumnContract]) -> DataF
     return df
 
 
-def contract_from_schema(schema: StructType) -> list[ColumnContract]:
-    """A contract that declares exactly the given schema."""
-    return [ColumnContract(f.name, f.dataType.simpleString()) for f in schema.fields]
-
-
-def type_string(t: DataType) -> str:
-    return t.simpleString()
-
-
 # ---------------------------------------------------------------- suites
 
 @dataclass(frozen=True)

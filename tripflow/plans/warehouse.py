@@ -7,7 +7,6 @@ with the zone and payment lookups broadcast after a bounded size check.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -263,7 +262,3 @@ def trips_in_month(mart: DataFrame, service: str, month: str) -> DataFrame:
 def with_pickup_month(df: DataFrame) -> DataFrame:
     """Add the fact's storage partition, the pickup month as ``yyyy-MM`` text."""
     return df.withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

@@ -124,14 +124,8 @@ def read_sessions(spark, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*SESSION_COLUMNS)
 
 
-def read_keyed(spark, target: str, columns: Sequence[str]) -> DataFrame:
-    """A keyed window table without its storage partition column."""
-    return spark.read.parquet(target).select(*columns)
-
-
 def empty_if_absent(spark, target: str, columns: Sequence[str], ddl: str) -> DataFrame:
     """The table at ``target``, or an empty one when a stream produced no rows."""
     if table_exists(spark, target):
         return spark.read.parquet(target).select(*columns)
     return spark.createDataFrame([], ddl)
-
