@@ -206,3 +206,11 @@ def test_exact_sum_matches_decimal_sum(spark):
     row = df.agg(fc.exact_sum("v").alias("a"), F.sum("v").alias("b")).collect()[0]
     assert row["a"] == row["b"] == Decimal("99999998.671")
     assert df.filter("v is null").agg(fc.exact_sum("v")).collect()[0][0] is None
+
+
+def test_footer_count_restores_settings(spark):
+    target = work_dir(spark, "test_footer_count")
+    spark.range(1234).write.parquet(target)
+    before = spark.conf.get("spark.sql.sources.useV1SourceList", None)
+    assert src.footer_count(spark, target) == 1234
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) == before

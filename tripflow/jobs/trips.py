@@ -19,7 +19,8 @@ from tripflow.plans import loads as ld
 from tripflow.session import work_dir
 from tripflow.sinks.writers import (file_size_profile, write_jdbc, write_partitioned, write_repartitioned,
                                     write_replace)
-from tripflow.sources.files import create_external_table, load_table, monthly_file_names, months_between
+from tripflow.sources.files import (create_external_table, footer_count, load_table, monthly_file_names,
+                                   months_between)
 
 # Parameters of the published answers.
 GREEN_SHORT_TRIPS = ("2019-11-01 00:00:00", "2019-12-01 00:00:00", 1.0)
@@ -106,9 +107,10 @@ def trip_row_count(spark: SparkSession, root: str) -> DataFrame:
     half_year = an.in_files(external, HALF_YEAR_FILES)
     copy_path = work_dir(spark, "yellow_trips_2020h1")
     write_replace(half_year, copy_path)
-    managed = spark.read.parquet(copy_path)
+    # The stored copy's count comes from its file footers.
+    managed_rows = footer_count(spark, copy_path)
     return half_year.agg(F.count(F.lit(1)).alias("external_rows")).select(
-        "external_rows", managed.agg(F.count(F.lit(1))).scalar().alias("managed_rows"))
+        "external_rows", F.lit(managed_rows).cast("bigint").alias("managed_rows"))
 
 
 # ---------------------------------------------------------------- loads

@@ -3,6 +3,7 @@
 from tripflow.sources.files import (
     create_external_table,
     create_view,
+    footer_count,
     load_seed,
     load_table,
     monthly_file_names,
@@ -21,6 +22,7 @@ __all__ = [
     "create_external_table",
     "create_view",
     "fetch_pages",
+    "footer_count",
     "load_seed",
     "load_table",
     "monthly_file_names",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,3 +127,31 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame to SQL as a view with no stored data."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of a block, then restore them."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def footer_count(spark: SparkSession, path: str) -> int:
+    """Row count of a Parquet table answered from file footers; no column is decoded.
+
+    Uses the V2 Parquet reader with aggregate pushdown for this one count.
+    """
+    v1 = spark.conf.get("spark.sql.sources.useV1SourceList", "")
+    without_parquet = ",".join(s for s in v1.split(",") if s.strip() and s.strip() != "parquet")
+    with session_conf(spark, {"spark.sql.sources.useV1SourceList": without_parquet,
+                              "spark.sql.parquet.aggregatePushdown": "true"}):
+        return spark.read.parquet(path).agg(F.count(F.lit(1))).collect()[0][0]
