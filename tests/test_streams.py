@@ -152,3 +152,20 @@ def test_tolerated_lateness_counts_in_final_window(spark):
     sinks.start_append(windows, final, work_dir(spark, "test_tolerated_final-ckpt"), available_now=True)
     first = [r["num_trips"] for r in spark.read.parquet(final).collect() if r["window_start"].second == 0]
     assert first == [2]
+
+
+def test_pass_through_restart_neither_loses_nor_repeats(spark, sf0001):
+    topic = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    split = F.col("msg_timestamp") < F.lit("2025-10-15T00:00:00Z").cast("timestamp")
+    base = work_dir(spark, "test_pass_restart_topic")
+    target, ckpt = work_dir(spark, "test_pass_restart"), work_dir(spark, "test_pass_restart-ckpt")
+    topic.filter(split).write.parquet(f"{base}/segment=0")
+    job.pass_through_run(spark, base, target, ckpt)
+    topic.filter(~split).write.parquet(f"{base}/segment=1")
+    job.pass_through_run(spark, base, target, ckpt)
+    again = job.pass_through_run(spark, base, target, ckpt)
+    expected = msg.valid_messages(topic, msg.YELLOW_TOPIC)
+    assert again.count() == expected.count()
+    got = again.select("PULocationID", "pickup_datetime")
+    want = expected.select(F.col("pu_location_id").alias("PULocationID"), F.col("event_time").alias("pickup_datetime"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
