@@ -50,7 +50,7 @@ def test_backfill_keeps_hot_hash_in_its_first_file(spark):
         else:
             rows.append((1, dt.datetime(2019, month, 1 + i % 28, 9), None, 1.0, float(i), 1.0, "N", 1, 2, 1,
                          float(i), 0.5, 0.5, 1.0, 0.0, 0.3, float(i) + 2.3, 2.5, name))
-    df = spark.createDataFrame(rows, ld.YELLOW_SCHEMA.add("source_file", "string"))
+    df = spark.createDataFrame(rows, ld.file_schema("yellow"))
     target = work_dir(spark, "test_skew_backfill")
     ld.backfill(df, "yellow", "2019-01", "2019-03", target)
     out = spark.read.parquet(target)

@@ -57,7 +57,7 @@ def test_insert_only_merge_with_repeated_rows(spark):
     row = (1, dt.datetime(2020, 1, 1, 10), dt.datetime(2020, 1, 1, 10, 5), 1.0, 2.5, 1.0, "N", 5, 7, 1,
            10.0, 0.5, 0.5, 1.0, 0.0, 0.3, 12.3, 2.5, "yellow_tripdata_2020-01.csv")
     cols = [f.name for f in ld.YELLOW_SCHEMA.fields] + ["source_file"]
-    df = spark.createDataFrame([row, row], ld.YELLOW_SCHEMA.add("source_file", "string"))
+    df = spark.createDataFrame([row, row], ld.file_schema("yellow"))
     assert df.columns == cols
     target = work_dir(spark, "test_insert_only")
     ld.load_month(df, "yellow", "2020-01", target)

@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripflow.functions.columns import calendar_date, row_hash
 from tripflow.schemas import schema
@@ -41,6 +41,11 @@ TIME_PREFIX = {"yellow": "tpep", "green": "lpep"}
 PICKUP_DAY = "pickup_date"
 
 
+def file_schema(service: str, file_col: str = "source_file") -> StructType:
+    """A new schema: the service's declared columns plus the file-name column rows arrive with."""
+    return StructType([*SCHEMAS[service].fields, StructField(file_col, StringType())])
+
+
 def declared(df: DataFrame, schema: StructType) -> DataFrame:
     """Project onto the declared columns and types (a failing cast fails the job)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
