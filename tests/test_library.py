@@ -214,3 +214,11 @@ def test_footer_count_restores_settings(spark):
     before = spark.conf.get("spark.sql.sources.useV1SourceList", None)
     assert src.footer_count(spark, target) == 1234
     assert spark.conf.get("spark.sql.sources.useV1SourceList", None) == before
+
+
+def test_upsert_replaces_null_keys(spark):
+    target = work_dir(spark, "test_upsert_null")
+    first = spark.createDataFrame([(None, "p1", 1), ("a", "p1", 2)], "k string, p string, v int")
+    w.merge_upsert(first, target, ["k"], ["p"])
+    w.merge_upsert(spark.createDataFrame([(None, "p1", 9)], "k string, p string, v int"), target, ["k"], ["p"])
+    assert sorted((r["k"] or "", r["v"]) for r in spark.read.parquet(target).collect()) == [("", 9), ("a", 2)]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,8 +144,11 @@ def merge_upsert(source: DataFrame, target_path: str, key: Sequence[str],
         return
     target = spark.read.option("mergeSchema", "true").parquet(target_path)
     touched = source.select(*partition_by).distinct()
-    kept = (target.join(F.broadcast(touched) if _small(touched) else touched, list(partition_by), "left_semi")
-            .join(source.select(*key), key, "left_anti"))
+    in_touched = target.join(F.broadcast(touched) if _small(touched) else touched, list(partition_by), "left_semi")
+    # Keys match NULL-safely, so a NULL key is replaced like any other value.
+    incoming = source.select(*[F.col(k).alias(f"_new_{k}") for k in key])
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key])
+    kept = in_touched.join(incoming, same_key, "left_anti")
     merged = kept.unionByName(source, allowMissingColumns=True)
     write_partitioned(merged, target_path, partition_by[0], cluster_by=partition_by[1:],
                       mode="overwrite", dynamic=True)
