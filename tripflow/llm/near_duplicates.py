@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import texts, whole_groups
 from tripflow.llm.components import components
 from tripflow.llm.filters import bitmap, contains
 from tripflow.llm.words import mix, whole_hash, window_hashes, word_hashes
@@ -34,8 +35,8 @@ SIMILARITY = 80  # per cent
 BANDS, BAND_ROWS = 32, 4  # a pair at 0.8 shares no band once in 20 million times
 HASHES = BANDS * BAND_ROWS
 BITS = 4  # kept of each minimum
-# Estimates below the threshold by more than this are over five standard deviations off.
-MARGIN = 0.19
+# Estimates that miss a similarity of 0.8 by more than this are over four standard deviations off.
+MARGIN = 0.16
 BLOCK_ROWS = 4096
 
 _RANDOM = np.random.default_rng(20_240_229)
@@ -44,9 +45,9 @@ _FACTORS = (_RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 _NIBBLES = np.uint64(0x1111111111111111)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, hashed and sorted; a short text is one shingle."""
-    for _, hashes, bounds in word_hashes(texts, lower=True):
+    for _, hashes, bounds in word_hashes(column, lower=True):
         grams = window_hashes(hashes, words)
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if end - start >= words:
@@ -96,28 +97,11 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (agree - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Batches of rows sorted by ``key``, cut only where the key changes."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy()
-        last = int(np.searchsorted(keys, keys[-1]))
-        if last or (kept and kept[-1].column(key)[-1].as_py() != keys[0]):
-            yield pa.Table.from_batches([*kept, batch.slice(0, last)])
-            kept = [batch.slice(last)]
-        else:
-            kept.append(batch)
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def _best_partners(width: int, least: float, ratio: float):
     """Links each row to the most similar rows before it in its group, ``width`` at most."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "bucket"):
+        for table in whole_groups(batches, "bucket"):
             group, ids, label, size = (table[c].to_numpy() for c in ("bucket", "doc_id", "label", "n_shingles"))
             packed = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
             best = np.full((len(ids), width), -1.0)
@@ -196,14 +180,15 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
     as one document. Other columns are ignored.
     """
     spark = documents.sparkSession
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = texts(documents)
     sketches = materialize(documents.mapInArrow(
         _sketch(words), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, signature binary"),
         work_dir(spark, "sketches"))
     equal = materialize(sketches.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(
         F.min("doc_id").alias("first")), work_dir(spark, "equal_sets"))
     heads = equal.select(F.col("first").alias("doc_id"), F.col("set_key").alias("key"))
-    representatives = sketches.join(heads, "doc_id").filter(F.col("set_key") == F.col("key")).drop("key")
+    representatives = materialize(sketches.join(heads, "doc_id").filter(F.col("set_key") == F.col("key")).select(
+        "doc_id", "n_shingles", "bands", "signature"), work_dir(spark, "representatives"))
     buckets = materialize(_bucket_members(representatives), work_dir(spark, "buckets"))
     sets = materialize(_sets_of(documents, buckets.select("doc_id"), words), work_dir(spark, "shingle_sets"))
     signatures = representatives.select("doc_id", "n_shingles", "signature")
@@ -232,8 +217,9 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
         else:
             found = materialize(_confirmed(new.select("a", "b"), sets, similarity_pct), work_dir(spark, "links"))
             tested = new.select("a", "b") if tested is None else tested.unionByName(new.select("a", "b"))
-            links = found if links is None else links.unionByName(found)
-            labels = components(links)
+            if not found.isEmpty():
+                links = found if links is None else links.unionByName(found)
+                labels = components(links)
         width *= 8
 
     placed = sketches.select("doc_id", "n_shingles", "set_key").join(

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.llm.batches import texts
 from tripflow.sources.files import load_table
 
 BATCH_BYTES = 1 << 18
@@ -48,13 +49,13 @@ def _encoder(name: str, data: bytes) -> Callable[[list[str]], list[int]]:
     if name.endswith(".model"):
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_proto=data)
-        return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
+        return lambda batch: [len(ids) for ids in model.encode(batch, num_threads=1)]
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     model = Tokenizer.from_str(data.decode())
     model.no_truncation()
     model.no_padding()
-    return lambda texts: [len(e) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    return lambda batch: [len(e) for e in model.encode_batch_fast(batch, add_special_tokens=False)]
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -72,8 +73,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = TOKEN_L
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, keep_space = _encoder(name, data), not name.endswith(".model")
         for batch in batches:
-            texts = pc.fill_null(batch.column("text"), "")
-            tokens = np.zeros(len(texts), dtype=np.int64)
+            column = pc.fill_null(batch.column("text"), "")
+            tokens = np.zeros(len(column), dtype=np.int64)
             rows, waiting, size = [], [], 0
 
             def flush() -> None:
@@ -81,7 +82,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = TOKEN_L
                 rows.clear()
                 waiting.clear()
 
-            for row, text in enumerate(texts):
+            for row, text in enumerate(column):
                 for piece in pieces(text.as_py(), keep_space):
                     rows.append(row)
                     waiting.append(piece)
@@ -92,12 +93,11 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = TOKEN_L
             if waiting:
                 flush()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(tokens),
+                [batch.column("doc_id"), pc.binary_length(column).cast(pa.int64()), pa.array(tokens),
                  pa.array(tokens > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        count, f"doc_id {kind}, n_bytes bigint, n_tokens bigint, over_limit boolean")
+    return texts(documents).mapInArrow(
+        count, "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
