@@ -220,7 +220,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
             if not found.isEmpty():
                 links = found if links is None else links.unionByName(found)
                 labels = components(links)
-        width *= 8
+        width *= 16
 
     placed = sketches.select("doc_id", "n_shingles", "set_key").join(
         equal.drop("n_shingles"), "set_key", "left").withColumn(

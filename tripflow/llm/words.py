@@ -8,7 +8,6 @@ over the hashes of the words) of a run, taken from prefix sums, then mixed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 
 # Text is worked on in slices of about this many bytes, so that the arrays of
 # 8 bytes a byte stay small. Longer texts are cut between words.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
@@ -36,19 +35,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    def series(b: int) -> np.ndarray:
-        out = np.full(n, b, dtype=np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
 
-    return series(base), series(pow(base, -1, 1 << 64))
+def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of ``base`` and of its inverse; one pair of arrays is kept for each base."""
+    if base not in _POWERS or len(_POWERS[base][0]) < n:
+        both = np.full((2, n), base, dtype=np.uint64)
+        both[1] = pow(base, -1, 1 << 64)
+        both[:, 0] = 1
+        np.multiply.accumulate(both, axis=1, out=both)
+        _POWERS[base] = both[0], both[1]
+    return _POWERS[base]
 
 
 def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    size = 1 << max(10, int(len(values)).bit_length())
-    power, inverse = _powers(base, size)
+    power, inverse = _powers(base, len(values) + 1)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
