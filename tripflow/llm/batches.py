@@ -38,18 +38,27 @@ def texts_with(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.mapInArrow(keep, "doc_id bigint, text string")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Batches of rows sorted by ``key``, cut only where the key changes."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy()
-        last = int(np.searchsorted(keys, keys[-1]))
-        if last or (kept and kept[-1].column(key)[-1].as_py() != keys[0]):
-            yield pa.Table.from_batches([*kept, batch.slice(0, last)])
-            kept = [batch.slice(last)]
-        else:
-            kept.append(batch)
-    if kept:
-        yield pa.Table.from_batches(kept)
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1 << 20) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables of about ``rows`` rows, cut only where the key changes."""
+
+    def tables() -> Iterator[pa.Table]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(key).to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            if last or (kept and kept[-1].column(key)[-1].as_py() != keys[0]):
+                yield pa.Table.from_batches([*kept, batch.slice(0, last)])
+                kept = [batch.slice(last)]
+            else:
+                kept.append(batch)
+        if kept:
+            yield pa.Table.from_batches(kept)
+
+    for table in tables():
+        keys, at = table[key].to_numpy(), 0
+        while at < len(keys):
+            end = int(np.searchsorted(keys, keys[min(at + rows, len(keys)) - 1], side="right"))
+            yield table.slice(at, end - at)
+            at = end

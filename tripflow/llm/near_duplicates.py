@@ -38,6 +38,7 @@ BITS = 4  # kept of each minimum
 # Estimates that miss a similarity of 0.8 by more than this are over four standard deviations off.
 MARGIN = 0.16
 BLOCK_ROWS = 4096
+GROUP_ROWS = 1024
 
 _RANDOM = np.random.default_rng(20_240_229)
 _FLIPS = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)[:, None]
@@ -101,7 +102,7 @@ def _best_partners(width: int, least: float, ratio: float):
     """Links each row to the most similar rows before it in its group, ``width`` at most."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "bucket"):
+        for table in whole_groups(batches, "bucket", GROUP_ROWS):
             group, ids, label, size = (table[c].to_numpy() for c in ("bucket", "doc_id", "label", "n_shingles"))
             packed = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
             best = np.full((len(ids), width), -1.0)
@@ -211,15 +212,14 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
         pairs = materialize(partners.groupBy("a", "b").agg(F.max("full").alias("full")), work_dir(spark, "pairs"))
         new = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         state = pairs.agg(F.max("full").alias("full")).first()
-        if new.isEmpty():
-            if not state.full:
-                break
-        else:
+        if not new.isEmpty():
             found = materialize(_confirmed(new.select("a", "b"), sets, similarity_pct), work_dir(spark, "links"))
             tested = new.select("a", "b") if tested is None else tested.unionByName(new.select("a", "b"))
             if not found.isEmpty():
                 links = found if links is None else links.unionByName(found)
                 labels = components(links)
+        if not state.full:  # every candidate pair between components was listed, and is tested now
+            break
         width *= 16
 
     placed = sketches.select("doc_id", "n_shingles", "set_key").join(
