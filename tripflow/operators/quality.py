@@ -217,5 +217,5 @@ def raise_on_failures(report: DataFrame, label: str = "checks") -> DataFrame:
     failed = [r for r in rows if r["status"] != "pass"]
     if failed:
         raise CheckFailed(f"{len(failed)} of {len(rows)} {label} failed: "
-                          + "; ".join(str(r.asDict()) for r in failed[:20]))
+                          + "; ".join(str(r.asDict()) for r in failed))
     return report

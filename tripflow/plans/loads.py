@@ -79,16 +79,16 @@ def insert_new_rows(tagged: DataFrame, target: str, service: str) -> None:
     """Append rows whose ``unique_row_id`` the target lacks, partitioned by pickup day.
 
     Equal hashes imply equal pickup times, so only the target's partitions
-    for the batch's days are scanned (dynamic partition pruning on the
-    semi join). Repeats inside the batch are all inserted.
+    for the batch's days, and the one without a day, are scanned (dynamic
+    partition pruning on the semi join). Repeats inside the batch are all inserted.
     """
     batch = with_pickup_day(tagged, service)
     spark = tagged.sparkSession
     if table_exists(spark, target):
         days = batch.select(PICKUP_DAY).distinct()
-        existing = (spark.read.parquet(target).join(days, PICKUP_DAY, "left_semi")
-                    .select("unique_row_id", PICKUP_DAY))
-        batch = batch.join(existing, ["unique_row_id", PICKUP_DAY], "left_anti")
+        stored = spark.read.parquet(target).select("unique_row_id", PICKUP_DAY)
+        existing = stored.join(days, PICKUP_DAY, "left_semi").unionByName(stored.filter(F.col(PICKUP_DAY).isNull()))
+        batch = batch.join(existing.select("unique_row_id"), "unique_row_id", "left_anti")
     write_append(batch, target, [PICKUP_DAY])
 
 

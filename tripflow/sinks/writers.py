@@ -143,8 +143,10 @@ def merge_upsert(source: DataFrame, target_path: str, key: Sequence[str],
         write_partitioned(source, target_path, partition_by[0], cluster_by=partition_by[1:])
         return
     target = spark.read.option("mergeSchema", "true").parquet(target_path)
-    touched = source.select(*partition_by).distinct()
-    in_touched = target.join(F.broadcast(touched) if _small(touched) else touched, list(partition_by), "left_semi")
+    touched = source.select(*[F.col(c).alias(f"_touched_{c}") for c in partition_by]).distinct()
+    # NULL-safe, so that the rows of a NULL partition are kept when it is rewritten.
+    same_partition = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_touched_{c}")) for c in partition_by])
+    in_touched = target.join(touched, same_partition, "left_semi")
     # Keys match NULL-safely, so a NULL key is replaced like any other value.
     incoming = source.select(*[F.col(k).alias(f"_new_{k}") for k in key])
     same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key])

@@ -40,7 +40,7 @@ def take_pages_until_empty(pages: DataFrame, first_page: int = 1,
 
 
 def fetch_pages(spark: SparkSession, fetch: Callable[[int], str | None],
-                first_page: int = 1, wave: int = 64, max_waves: int = 100_000) -> DataFrame:
+                first_page: int = 1, wave: int = 64) -> DataFrame:
     """Fetch numbered pages with ``fetch(page) -> body`` on executors, wave by wave.
 
     Each wave fetches ``wave`` consecutive pages in parallel. Fetching stops
@@ -54,7 +54,7 @@ def fetch_pages(spark: SparkSession, fetch: Callable[[int], str | None],
 
     fetched: DataFrame | None = None
     start = first_page
-    for _ in range(max_waves):
+    while True:
         # Cached so the stop test and the final read share one fetch; a lost
         # executor simply re-fetches its pages.
         part = (spark.range(start, start + wave, numPartitions=min(wave, 64))
@@ -63,5 +63,4 @@ def fetch_pages(spark: SparkSession, fetch: Callable[[int], str | None],
         if part.filter(_is_empty_body(F.col("body"))).limit(1).count() > 0:
             break
         start += wave
-    assert fetched is not None
     return take_pages_until_empty(fetched, first_page)

@@ -44,6 +44,14 @@ def read_kafka(spark: SparkSession, bootstrap: str, topics: str, stream: bool =
                       F.col("timestamp").alias("msg_timestamp"), F.col("value").cast("string").alias("value"))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever storage it lies."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not files.exists(place) or files.getFileStatus(place).isDirectory()
+
+
 def read_topic(spark: SparkSession, path: str, stream: bool = False,
                start: str | dt.datetime = "earliest",
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,7 +68,7 @@ def read_topic(spark: SparkSession, path: str, stream: bool = False,
     reader = reader.schema(TOPIC_SCHEMA)
     if max_files_per_trigger and stream:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if stream and not _is_folder(spark, path):
         folder, name = os.path.split(path)
         df = reader.option("pathGlobFilter", name).parquet(folder or ".")
     else:

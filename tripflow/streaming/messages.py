@@ -70,19 +70,24 @@ def _topic_ok(raw: Column, typed: Column, topic: str, fields: dict[str, str]) ->
     return ok
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Typed ride columns plus ``is_valid`` (and the raw ``value``) for every message."""
-    raw = F.from_json(F.col("value"), _RAW)
-    typed = F.from_json(F.col("value"), _TYPED)
+    raw = F.from_json(F.col("value"), _RAW, _STRICT)
+    typed = F.from_json(F.col("value"), _TYPED, _STRICT)
+    # As the only member of a list, a message with anything after its object is no longer JSON.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<map<string,string>>", _STRICT)) == 1
     parsed = messages.select("msg_offset", "topic", "msg_timestamp", "value",
-                             raw.alias("_raw"), typed.alias("_typed"))
+                             raw.alias("_raw"), typed.alias("_typed"), alone.alias("_alone"))
     r, t = F.col("_raw"), F.col("_typed")
     is_green, is_yellow = F.col("topic") == GREEN_TOPIC, F.col("topic") == YELLOW_TOPIC
     valid = ((is_green & _topic_ok(r, t, GREEN_TOPIC, GREEN_FIELDS))
              | (is_yellow & _topic_ok(r, t, YELLOW_TOPIC, YELLOW_FIELDS)))
     return parsed.select(
         "msg_offset", "topic", "msg_timestamp", "value",
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
+        F.coalesce(valid & F.col("_alone"), F.lit(False)).alias("is_valid"),
         F.when(is_green, parse_iso_instant(t["lpep_pickup_datetime"]))
          .otherwise(epoch_millis_to_instant(t["tpep_pickup_datetime"])).alias("event_time"),
         F.when(is_green, parse_iso_instant(t["lpep_dropoff_datetime"])).alias("dropoff_time"),
