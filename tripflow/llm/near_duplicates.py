@@ -33,10 +33,10 @@ from tripflow.sources.files import load_table
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
 BANDS, BAND_ROWS = 32, 4  # a pair at 0.8 shares no band once in 20 million times
-HASHES = BANDS * BAND_ROWS
+HASHES = 256  # the first of them make the bands, all of them the estimate
 BITS = 4  # kept of each minimum
 # Estimates that miss a similarity of 0.8 by more than this are over four standard deviations off.
-MARGIN = 0.16
+MARGIN = 0.12
 BLOCK_ROWS = 4096
 GROUP_ROWS = 1024
 
@@ -61,8 +61,11 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     """The least value of the set under each hash function."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     out = np.full(HASHES, 0xFFFFFFFF, dtype=np.uint32)
-    for at in range(0, len(values), 8192):
-        np.minimum(out, ((values[at:at + 8192] ^ _FLIPS) * _FACTORS).min(axis=1), out=out)
+    for at in range(0, len(values), 1024):
+        hashed = (values[at:at + 1024] ^ _FLIPS) * _FACTORS
+        hashed ^= hashed >> np.uint32(15)  # else the minima of several functions tend to fall together
+        hashed *= np.uint32(0x85EBCA6B)
+        np.minimum(out, hashed.min(axis=1), out=out)
     return out
 
 
@@ -76,7 +79,7 @@ def _sketch(words: int):
                 low = minima(shingles)
                 sizes.append(len(shingles))
                 keys.append(np.array([shingles.sum(), mix(shingles ^ np.uint64(words)).sum()], dtype=np.uint64).tobytes())
-                packed = low.reshape(BANDS, BAND_ROWS).astype(np.uint64)
+                packed = low[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
                 bands.append(mix(mix(packed[:, 0] << np.uint64(32) | packed[:, 1]) + band
                                  ^ (packed[:, 2] << np.uint64(32) | packed[:, 3])).view(np.int64))
                 bits = (low & np.uint32((1 << BITS) - 1)).astype(np.uint8)
@@ -98,7 +101,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (agree - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
-def _best_partners(width: int, least: float, ratio: float):
+def _best_partners(width: int, similarity_pct: int):
     """Links each row to the most similar rows before it in its group, ``width`` at most."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +117,11 @@ def _best_partners(width: int, least: float, ratio: float):
                 rows = rows[group[rows] == group[rows + gap]]
                 later = rows + gap
                 near = (label[rows] != label[later]) & (
-                    np.minimum(size[rows], size[later]) >= ratio * np.maximum(size[rows], size[later]))
+                    np.minimum(size[rows], size[later]) * 100 >= similarity_pct * np.maximum(size[rows], size[later]))
                 x, y = rows[near], later[near]
                 score = similarity(packed[x], packed[y])
                 slot = best[y].argmin(axis=1)
-                better = (score >= least) & (score > best[y, slot])
+                better = (score >= similarity_pct / 100 - MARGIN) & (score > best[y, slot])
                 x, y, slot = x[better], y[better], slot[better]
                 best[y, slot], partner[y, slot] = score[better], ids[x]
             found, column = np.nonzero(best >= 0)
@@ -207,7 +210,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
             members = members.join(mixed.filter("low < high").select("bucket"), "bucket")
         members = members.select("bucket", "doc_id", label.alias("label"), "n_shingles", "signature")
         partners = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(
-            _best_partners(width, similarity_pct / 100 - MARGIN, similarity_pct / 100),
+            _best_partners(width, similarity_pct),
             "a bigint, b bigint, full boolean")
         pairs = materialize(partners.groupBy("a", "b").agg(F.max("full").alias("full")), work_dir(spark, "pairs"))
         new = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
