@@ -33,10 +33,10 @@ from tripflow.sources.files import load_table
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
 BANDS, BAND_ROWS = 32, 4  # a pair at 0.8 shares no band once in 20 million times
-HASHES = 256  # the first of them make the bands, all of them the estimate
+HASHES = 384  # the first of them make the bands, all of them the estimate
 BITS = 4  # kept of each minimum
 # Estimates that miss a similarity of 0.8 by more than this are over four standard deviations off.
-MARGIN = 0.12
+MARGIN = 0.09
 BLOCK_ROWS = 4096
 GROUP_ROWS = 1024
 
