@@ -6,7 +6,7 @@ import hashlib
 
 import pytest
 
-from tripflow.llm import chat, contamination, identifiers, mixing, near_duplicates, neighbours, phrases, suffixes
+from tripflow.llm import chat, contamination, identifiers, mixing, near_duplicates, neighbours, phrases, suffixes, tokens
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS[:120])
@@ -93,3 +93,19 @@ def test_nearest_breaks_ties_by_id(spark):
         "vec_id long, embedding array<float>"))
     rows = neighbours.nearest(vectors.filter("vec_id = 0"), vectors, 2).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in rows] == [(2, 65536), (3, 65536)]
+
+
+def test_token_counts_equal_those_of_whole_texts(spark, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    signs = sorted(pre_tokenizers.ByteLevel.alphabet())
+    pairs = [("a", "b"), ("Ġ", "ab"), ("Ġ", "a")]
+    vocabulary = {sign: i for i, sign in enumerate([*signs, *("".join(pair) for pair in pairs)])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, pairs))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "small.json"))
+    monkeypatch.setattr(tokens, "PIECE_CHARS", 50)
+    rows = [None, "", " ", "ab ab. ab  ab\n ab", "a, b? 1 ab 2 ab", "é ab 日本 ab。 ab", "ab " * 200, "ab" * 200, "ab ab. ab  ab\n ab"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in tokens.count_tokens(docs, str(tmp_path / "small.json")).collect()}
+    assert found == {i: (len((t or "").encode()), len(tokenizer.encode(t or "").ids)) for i, t in enumerate(rows)}
+    assert tokens.count_tokens(docs.filter("false"), str(tmp_path / "small.json")).count() == 0

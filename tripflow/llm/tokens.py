@@ -2,8 +2,9 @@
 
 The driver reads the tokenizer's file and ships its bytes with the task, so
 executors need no copy of it. Texts are encoded in Arrow functions that return
-lengths only, in batches of about equal bytes; long texts are cut where the
-tokenizer can have no token across the cut.
+lengths only, in batches of about equal bytes. They are cut where the tokenizer
+can have no token across the cut, so a piece has the same number of tokens
+wherever it stands, and a worker encodes a repeated piece only once.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,14 @@ from tripflow.sources.files import load_table
 
 BATCH_BYTES = 1 << 18
 PIECE_CHARS = 1 << 16
+#: Characters of pieces whose lengths a worker remembers before it starts afresh.
+KNOWN_CHARS = 1 << 24
 #: Tokens that fit the model's window.
 TOKEN_LIMIT = 1024
 
-# A space between two plain letters begins a new pre-token, whatever follows.
-_SAFE_CUT = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+# A single space before a plain letter begins a new pre-token, whatever follows.
+_SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9.,;:!?]) (?=[A-Za-z])")
+_CUT_BEFORE_SPACE = re.compile(r"(?<=[A-Za-z0-9.,;:!?])(?= [A-Za-z])")
 
 
 def pieces(text: str, keep_space: bool = True, most: int = PIECE_CHARS) -> list[str]:
@@ -58,6 +63,28 @@ def _encoder(name: str, data: bytes) -> Callable[[list[str]], list[int]]:
     return lambda batch: [len(e) for e in model.encode_batch_fast(batch, add_special_tokens=False)]
 
 
+class _Lengths:
+    """Numbers of tokens of pieces, each encoded when it is first met."""
+
+    def __init__(self, encode: Callable[[list[str]], list[int]]):
+        self.encode, self.known, self.chars = encode, {}, 0
+
+    def totals(self, texts: list[list[str]]) -> list[int]:
+        """The number of tokens of each list of pieces."""
+        if self.chars > KNOWN_CHARS:
+            self.known, self.chars = {}, 0
+        new = [piece for piece in set().union(*texts) if piece not in self.known]
+        self.known.update(zip(new, self.encode(new)))
+        self.chars += sum(map(len, new))
+        return [sum(map(self.known.__getitem__, text)) for text in texts]
+
+
+@lru_cache(maxsize=1)
+def _lengths(name: str, data: bytes) -> _Lengths:
+    """One memory of lengths for all tasks that a worker runs."""
+    return _Lengths(_encoder(name, data))
+
+
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` of each row of ``documents``.
 
@@ -71,21 +98,22 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = TOKEN_L
         data = file.read()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, keep_space = _encoder(name, data), not name.endswith(".model")
+        keep_space = not name.endswith(".model")
+        lengths, cut = _lengths(name, data), _CUT_BEFORE_SPACE if keep_space else _SAFE_CUT
         for batch in batches:
             column = pc.fill_null(batch.column("text"), "")
             tokens = np.zeros(len(column), dtype=np.int64)
             rows, waiting, size = [], [], 0
 
             def flush() -> None:
-                np.add.at(tokens, rows, encode(waiting))
+                np.add.at(tokens, rows, lengths.totals(waiting))
                 rows.clear()
                 waiting.clear()
 
             for row, text in enumerate(column):
                 for piece in pieces(text.as_py(), keep_space):
                     rows.append(row)
-                    waiting.append(piece)
+                    waiting.append(cut.split(piece))
                     size += len(piece)
                     if size >= BATCH_BYTES:
                         flush()
