@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from tripflow.plans.loads import insert_new_rows
-from tripflow.sinks.writers import merge_upsert
+from tripflow.sinks.writers import merge_upsert, replace_interval
 from tripflow.sources.paged import fetch_pages
 from tripflow.sources.topics import TOPIC_SCHEMA, read_topic
 from tripflow.streaming.messages import decode
@@ -48,3 +48,15 @@ def test_topic_folder_by_uri(spark, tmp_path):
 def test_all_pages_are_fetched(spark):
     pages = fetch_pages(spark, lambda n: "[1]" if n <= 30 else "[]", wave=8)
     assert pages.count() == 30
+
+
+def test_loads_without_rows_leave_a_readable_table(spark, tmp_path):
+    trips = spark.createDataFrame([("a", "2019-01-02 03:00:00")], "unique_row_id string, t string").select(
+        "unique_row_id", F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
+    days = trips.withColumn("day", F.col("tpep_pickup_datetime").cast("date"))
+    for rows in (0, 1):
+        insert_new_rows(trips.limit(rows), str(tmp_path / "month"), "yellow")
+        replace_interval(days.limit(rows), str(tmp_path / "interval"), "tpep_pickup_datetime",
+                         "2019-01-01 00:00:00", "2019-02-01 00:00:00", "day")
+        assert spark.read.parquet(str(tmp_path / "month")).count() == rows
+        assert spark.read.parquet(str(tmp_path / "interval")).select(days.columns).count() == rows

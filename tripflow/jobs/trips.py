@@ -109,8 +109,9 @@ def trip_row_count(spark: SparkSession, root: str) -> DataFrame:
     write_replace(half_year, copy_path)
     # The stored copy's count comes from its file footers.
     managed_rows = footer_count(spark, copy_path)
-    return half_year.agg(F.count(F.lit(1)).alias("external_rows")).select(
-        "external_rows", F.lit(managed_rows).cast("bigint").alias("managed_rows"))
+    external_rows = half_year.count()
+    spark.sql(f"DROP TABLE {name}")  # external: only the catalog's entry goes, the files stay
+    return spark.createDataFrame([(external_rows, managed_rows)], "external_rows bigint, managed_rows bigint")
 
 
 # ---------------------------------------------------------------- loads

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripflow.functions.columns import calendar_date, row_hash
 from tripflow.schemas import schema
-from tripflow.sinks.writers import table_exists, write_append
+from tripflow.sinks.writers import keep_readable, table_exists, write_append
 from tripflow.sources.files import monthly_file_names, months_between
 
 log = logging.getLogger(__name__)
@@ -90,6 +90,7 @@ def insert_new_rows(tagged: DataFrame, target: str, service: str) -> None:
         existing = stored.join(days, PICKUP_DAY, "left_semi").unionByName(stored.filter(F.col(PICKUP_DAY).isNull()))
         batch = batch.join(existing.select("unique_row_id"), "unique_row_id", "left_anti")
     write_append(batch, target, [PICKUP_DAY])
+    keep_readable(batch, target, PICKUP_DAY)
 
 
 def load_month(trips: DataFrame, service: str, month: str, target: str) -> None:

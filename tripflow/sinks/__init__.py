@@ -8,7 +8,6 @@ from tripflow.sinks.writers import (
     materialize,
     merge_insert_only,
     merge_upsert,
-    read_or_empty,
     replace_interval,
     rows_after_high_water,
     table_exists,
@@ -28,7 +27,6 @@ __all__ = [
     "materialize",
     "merge_insert_only",
     "merge_upsert",
-    "read_or_empty",
     "replace_interval",
     "rows_after_high_water",
     "table_exists",

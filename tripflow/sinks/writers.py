@@ -17,7 +17,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tripflow.functions.columns import wall_clock
@@ -34,11 +33,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` on a first load."""
-    if table_exists(spark, path):
-        return spark.read.option("mergeSchema", "true").parquet(path)
-    return spark.createDataFrame([], schema)
+def keep_readable(df: DataFrame, path: str, partition_col: str, day: str = "1970-01-01") -> None:
+    """Give a table that was written without rows its columns: an empty file in the partition of ``day``."""
+    if not table_exists(df.sparkSession, path):
+        df.sparkSession.createDataFrame([], df.drop(partition_col).schema).write.mode("overwrite").parquet(
+            f"{path}/{partition_col}={day}")
 
 
 def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -177,6 +176,7 @@ def replace_interval(source: DataFrame, target_path: str, column: str,
     lo, hi = wall_clock(start), wall_clock(end)
     if not table_exists(spark, target_path):
         write_partitioned(source, target_path, partition_col)
+        keep_readable(source, target_path, partition_col)
         return
     if staging_path:
         source = materialize(source, staging_path)
