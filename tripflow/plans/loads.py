@@ -102,8 +102,8 @@ def first_file_rows(tagged: DataFrame, file_order_col: str = "_file_month") -> D
     """Rows from the earliest file holding each ``unique_row_id`` (all of that file's repeats).
 
     The earliest file per id is an aggregate (combined map-side, so a hash
-    repeated millions of times costs one row per task), joined back on the id;
-    adaptive execution splits a join partition that a hot id makes large.
+    repeated millions of times costs one row per task), joined back on the id.
+    All rows of one id meet in one task of that join.
     """
     first = tagged.groupBy("unique_row_id").agg(F.min(file_order_col).alias("_first_month"))
     return (tagged.join(first, "unique_row_id", "inner")
