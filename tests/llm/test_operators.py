@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 
-from tripflow.llm import chat, contamination, identifiers, mixing, near_duplicates, neighbours, phrases, suffixes, tokens
+from tripflow.llm import chat, contamination, identifiers, mixing, near_duplicates, neighbours, phrases, quality, suffixes, tokens
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS[:120])
@@ -109,3 +110,20 @@ def test_token_counts_equal_those_of_whole_texts(spark, tmp_path, monkeypatch):
     found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in tokens.count_tokens(docs, str(tmp_path / "small.json")).collect()}
     assert found == {i: (len((t or "").encode()), len(tokenizer.encode(t or "").ids)) for i, t in enumerate(rows)}
     assert tokens.count_tokens(docs.filter("false"), str(tmp_path / "small.json")).count() == 0
+
+
+def test_toxic_texts_of_a_rare_language_go(spark):
+    # Made-up words; the stem that marks toxic texts of the rare language is common in clean texts of the other.
+    rng, rows, labels = random.Random(1), [], []
+    for i in range(600):
+        rare, toxic = i % 6 == 0, i % 30 == 0 or i % 30 == 7
+        words = ["".join(rng.choices(["ta", "re", "li", "mo", "ne", "su"], k=3)) for _ in range(60)]
+        if toxic or not rare:
+            for place in rng.sample(range(60), 3):
+                words[place] = ("grumol" if rare or not toxic else "vexati") + rng.choice(["ta", "re", "li", "mo", "ne", "su"])
+        rows.append((i, " ".join(words), "xx" if rare else "en"))
+        labels.append((i, 1, int(toxic)))
+    kept = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                                  spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert not ids & {i for i, _, toxic in labels if toxic} and len(ids) > 540

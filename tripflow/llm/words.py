@@ -23,6 +23,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_LETTER = np.where(np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]), _LOWER, 32).astype(np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -170,3 +171,22 @@ def anchors(grams: np.ndarray, width: int) -> np.ndarray:
     low = np.uint64((1 << 28) - 1)
     keys = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
     return (sliding_minimum(keys, width) & low).astype(np.int64)
+
+
+def word_beginnings(column: pa.Array, lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For ranges of texts: the first text's row, hashes of words and their beginnings, and each text's bounds in them.
+
+    Signs separate words here, and A-Z are taken as a-z. Hashes have one row for
+    whole words and one for each of ``lengths`` (bytes), 0 where a word is not
+    longer. Long texts come in several ranges.
+    """
+    data, bounds = text_bytes(column)
+    for first, last in slices(bounds):
+        part, inner = _LETTER[data[bounds[first]:bounds[last]]], bounds[first:last + 1] - bounds[first]
+        for piece in [part] if len(part) <= 2 * SLICE_BYTES else _pieces(part):
+            starts, ends, words = find_words(piece, inner if len(piece) == len(part) else np.array([0, len(piece)]))
+            rows = [_spans(piece, starts, ends, _BASE)]
+            for length in lengths:
+                begun = _spans(piece, starts, np.minimum(starts + length, ends), _WORD_BASE)
+                rows.append(np.where(ends - starts > length, begun, np.uint64(0)))
+            yield first, np.stack(rows), words
