@@ -127,3 +127,17 @@ def test_toxic_texts_of_a_rare_language_go(spark):
                                   spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert not ids & {i for i, _, toxic in labels if toxic} and len(ids) > 540
+
+
+def test_texts_that_repeat_a_word_are_poor(spark):
+    # Made-up words that begin and end alike, so only whole words tell the texts apart.
+    rng, words, rows = random.Random(2), [f"stand{x}{y}stand" for x in "bcdf" for y in "aeo"], []
+    for i in range(400):
+        text = [rng.choice(words)]
+        while len(text) < 60:
+            text.append(text[-1] if i % 5 == 0 else rng.choice([w for w in words if w != text[-1]]))
+        rows.append((i, " ".join(text), "en"))
+    kept = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.createDataFrame(
+        [(i, int(i % 5 > 0), 0) for i in range(400)], "doc_id long, quality int, toxic int"))
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert not any(i % 5 == 0 for i in ids) and len(ids) > 310
