@@ -82,6 +82,14 @@ def test_context_discovers_identifiers(spark):
     assert found[3] == (0, [(18, 26)]) and found[0][0] == 1
 
 
+def test_discovered_identifiers_are_whole(spark):
+    # Made-up numbers, some in groups, after a known address, or in a list.
+    texts = [f"please call me at +1 (555) 010-{n} or +1 (555) 011-{n}" for n in (1000, 2000, 3000)] + [
+        "please call me at 555 010 4477 now", "call me at 555 010 x1@example.org", "call me at 555-01 or 555-02 now"]
+    rows = identifiers.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in rows[3:]] == ["please call me at [PHONE] now", "call me at [PHONE] [EMAIL]", "call me at [PHONE] or [PHONE] now"]
+
+
 def test_mix_meets_capped_targets(spark):
     docs = spark.createDataFrame([(i, "a b c d", "big" if i < 90 else None) for i in range(100)], "doc_id long, text string, source string")
     rows = mixing.mix_sources(docs).collect()

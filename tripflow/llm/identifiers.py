@@ -31,7 +31,9 @@ FORMS = {
 }
 KINDS = list(FORMS)
 _SIGN = {"email": "@", "ip": ".", "phone": "+"}
-_WORD_WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+_WORD_WITH_DIGIT = r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+# Adjacent words of one line, so that an identifier written in groups is found whole.
+_WORDS_WITH_DIGITS = rf"(?<![^\x20\x09-\x0D]){_WORD_WITH_DIGIT}(?:[\x20\x09]++{_WORD_WITH_DIGIT})*+"
 
 CONTEXT_WORDS = 2
 CONTEXT_CHARS = 64
@@ -39,11 +41,11 @@ ROUNDS = 3
 #: Different seeds that a pattern must introduce, and its least score.
 SUPPORT, CONFIDENCE = 3, 0.6
 
-_FOUND = "struct<at: int, found: array<struct<start: int, end: int, value: string, context: string>>>"
+_FOUND = "struct<at: int, before: string, found: array<struct<start: int, end: int, value: string, context: string>>>"
 
 
 def _occurrences(text: Column, form: str) -> Column:
-    """Start, end, value and words before each match of ``form``, in code points."""
+    """Start, end, value and words before each match of ``form``, in code points; in the words before, ``#`` is one with a digit."""
     between = F.split(text, form, -1)
     values = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(values)), values,
@@ -53,12 +55,14 @@ def _occurrences(text: Column, form: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state.at + F.length(pair.gap)
         end = start + F.length(pair.value)
-        context = F.lower(F.regexp_extract(F.right(pair.gap, F.lit(CONTEXT_CHARS)), before, 0))
-        return F.struct(end.alias("at"), F.concat(state.found, F.array(F.struct(
+        near = F.right(F.concat(state.before, pair.gap), F.lit(CONTEXT_CHARS))
+        context = F.regexp_replace(F.lower(F.regexp_extract(near, before, 0)), _WORD_WITH_DIGIT, "#")
+        passed = F.right(F.concat(near, pair.value), F.lit(CONTEXT_CHARS))
+        return F.struct(end.alias("at"), passed.alias("before"), F.concat(state.found, F.array(F.struct(
             start.alias("start"), end.alias("end"), pair.value.alias("value"),
             F.regexp_replace(context, r"[\x20\x09-\x0D]+", " ").alias("context")))).alias("found")).cast(_FOUND)
 
-    return F.aggregate(pairs, F.struct(F.lit(0), F.array()).cast(_FOUND), add, lambda state: state.found)
+    return F.aggregate(pairs, F.struct(F.lit(0), F.lit(""), F.array()).cast(_FOUND), add, lambda state: state.found)
 
 
 def _digits(value: Column) -> Column:
@@ -85,7 +89,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def known_forms(documents: DataFrame) -> DataFrame:
-    """Adds ``email``, ``ip``, ``card`` and ``phone``, each an array of occurrences, and ``others``: words with a digit."""
+    """Adds ``email``, ``ip``, ``card`` and ``phone``, each an array of occurrences, and ``others``: runs of words with digits."""
     text, none = F.coalesce("text", F.lit("")), F.array().cast("array<struct<start:int,end:int,value:string,context:string>>")
     digit = text.rlike("[0-9]")
     columns = {}
@@ -94,7 +98,7 @@ def known_forms(documents: DataFrame) -> DataFrame:
             text.contains("@") if kind == "email" else digit)
         columns[kind] = F.when(possible, F.filter(
             _occurrences(text, form), lambda x: _valid(kind, x.value))).otherwise(none)
-    columns["others"] = F.when(digit, _occurrences(text, _WORD_WITH_DIGIT)).otherwise(none)
+    columns["others"] = F.when(digit, _occurrences(text, _WORDS_WITH_DIGITS)).otherwise(none)
     return documents.withColumns(columns)
 
 
@@ -128,8 +132,8 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``text``, ``base`` and ``spans``: arrays of ``start``,
     ``kind`` (its place in ``KINDS``) and ``end`` in code points, end
     exclusive, in this order. ``base`` has what the known forms match;
-    ``spans`` also has the words with a digit, free of base spans, that follow
-    a high-confidence pattern. Null texts have none. Rows that share an id
+    ``spans`` also has the runs of words with digits that follow a
+    high-confidence pattern, up to the first word that a base span touches. Null texts have none. Rows that share an id
     must have the same text.
     """
     spark = documents.sparkSession
@@ -141,13 +145,20 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
     others = found.select("doc_id", F.inline("others"))
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     discovered = others.join(score_patterns(seeds, others.select("context", "value")), "context").groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", place.alias("kind"), "end")).alias("more"))
+        F.collect_set(F.struct("start", place.alias("kind"), "value")).alias("more"))
     base = F.array_sort(F.concat(*(F.transform(kind, lambda x: F.struct(
         x.start.alias("start"), F.lit(i).alias("kind"), x.end.alias("end"))) for i, kind in enumerate(KINDS))))
-    free = F.filter(F.coalesce("more", F.array()), lambda x: ~F.exists(
-        "base", lambda b: (b.start < x.end) & (x.start < b.end)))
+
+    def free(x: Column) -> Column:
+        taken = F.array_min(F.transform(F.filter("base", lambda b: (b.start < x.start + F.length(x.value)) & (x.start < b.end)),
+                                        lambda b: b.start))
+        whole_words = F.regexp_extract(F.left(x.value, taken - x.start), r"^([\s\S]*[^\x20\x09])[\x20\x09]+[^\x20\x09]*$", 1)
+        return F.struct(x.start.alias("start"), x.kind.alias("kind"), (x.start + F.length(
+            F.when(taken.isNull(), x.value).otherwise(whole_words))).alias("end"))
+
+    more = F.filter(F.transform(F.coalesce("more", F.array()), free), lambda x: x.end > x.start)
     return found.select("doc_id", base.alias("base")).join(discovered, "doc_id", "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", free)).alias("spans"))
+        "doc_id", "base", F.array_sort(F.concat("base", more)).alias("spans"))
 
 
 def _listed(spans: str) -> Column:
