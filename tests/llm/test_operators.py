@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 
 import pytest
@@ -44,7 +43,7 @@ def test_repeated_passages(documents, nothing):
         gone = {i + k for i, w in enumerate(windows) if w in seen for k in range(50)}
         seen |= set(windows)
         kept = " ".join(w for i, w in enumerate(words) if i not in gone)
-        assert (rows[doc_id].n_removed, rows[doc_id].kept_sha256) == (len(gone), hashlib.sha256(kept.encode()).hexdigest())
+        assert (rows[doc_id].n_removed, rows[doc_id].kept) == (len(gone), kept)
     assert phrases.remove_repeated_passages(nothing).count() == 0
 
 
@@ -59,7 +58,7 @@ def test_repeated_strings(documents, monkeypatch, crowded):
                 gone |= set(range(i, i + 100))
             seen.add(data[i:i + 100])
         kept = bytes(b for i, b in enumerate(data) if i not in gone)
-        assert (rows[doc_id].n_removed, rows[doc_id].kept_sha256) == (len(gone), hashlib.sha256(kept).hexdigest())
+        assert (rows[doc_id].n_removed, bytes(rows[doc_id].kept)) == (len(gone), kept)
 
 
 def test_near_duplicates(documents, nothing):

@@ -38,6 +38,25 @@ def texts_with(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.mapInArrow(keep, "doc_id bigint, text string")
 
 
+def texts_beside(documents: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """All documents with ``column`` of ``rows``, which has one row an id; null where there is none.
+
+    Only texts whose id may be in ``rows`` are moved for it.
+    """
+    wanted = bitmap(rows, "doc_id")
+
+    def part(inside: bool) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(contains(wanted.value, batch.column("doc_id").to_numpy()) == inside))
+
+        return documents.mapInArrow(keep, "doc_id bigint, text string")
+
+    none = F.lit(None).cast(rows.schema[column].dataType).alias(column)
+    return part(True).join(rows, "doc_id", "left").select("doc_id", "text", column).unionByName(
+        part(False).select("doc_id", "text", none))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1 << 20) -> Iterator[pa.Table]:
     """Rows sorted by ``key`` in tables of about ``rows`` rows, cut only where the key changes."""
 

@@ -11,7 +11,6 @@ of windows that a smaller ``doc_id`` has as well are removed.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import texts, texts_with
+from tripflow.llm.batches import texts, texts_beside, texts_with
 from tripflow.llm.filters import bitmap, contains
 from tripflow.llm.words import anchors, find_words, inside_texts, row_of, text_bytes, window_hashes, word_hashes
 from tripflow.session import work_dir
@@ -45,7 +44,7 @@ def _phrases(hashes: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.nd
 
 
 def _digests(window: int):
-    """Each text's words, digest and anchors."""
+    """Each text's number of words and anchors."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,15 +54,12 @@ def _digests(window: int):
                 counts.append(np.diff(bounds))
                 sizes.append(np.diff(np.searchsorted(at, bounds)))
                 found.append(phrases)
-            data, bounds = text_bytes(batch.column("text"))
-            kept = [hashlib.sha256(b" ".join(data[a:b].tobytes().split())).hexdigest()
-                    for a, b in zip(bounds[:-1], bounds[1:])]
             none = [np.zeros(0, dtype=np.int64)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.concatenate(counts or none)), pa.array(kept, pa.string()),
+                batch.column("doc_id"), pa.array(np.concatenate(counts or none)),
                 pa.ListArray.from_arrays(np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int32),
                                          np.concatenate(found or none))],
-                ["doc_id", "n_words", "kept_sha256", "phrases"])
+                ["doc_id", "n_words", "phrases"])
 
     return digest
 
@@ -133,11 +129,11 @@ def _locate(window: int):
 
 
 def _without(window: int):
-    """Digests of the texts without the words that their covered windows hold."""
+    """The texts without the words that their covered windows hold."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, kept = [], []
+            total, removed, kept = [], [], []
             starts, limits = batch.column("starts").flatten().to_numpy(), batch.column("starts").offsets.to_numpy()
             limits = limits - limits[0]
             data, bounds = text_bytes(batch.column("text"))
@@ -148,10 +144,12 @@ def _without(window: int):
                 np.add.at(change, at, 1)
                 np.add.at(change, at + window, -1)
                 stay = np.cumsum(change)[:-1] == 0
+                total.append(len(words))
                 removed.append(len(words) - int(stay.sum()))
-                kept.append(hashlib.sha256(b" ".join([words[i] for i in np.flatnonzero(stay)])).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(removed, pa.int64()),
-                                              pa.array(kept, pa.string())], ["doc_id", "n_removed", "rest_sha256"])
+                kept.append(b" ".join([words[i] for i in np.flatnonzero(stay)]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                                              pa.array(kept, pa.binary()).cast(pa.string())],
+                                             ["doc_id", "n_words", "n_removed", "kept"])
 
     return cut
 
@@ -181,24 +179,21 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
 
     A word goes if a run of ``window`` words that covers it also starts in a
     document with a smaller ``doc_id``; runs are judged on the input. Returns
-    ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` of the kept
-    words joined by single spaces. Null texts and texts without words have
-    none; texts shorter than the window lose nothing. Rows that share an id
+    ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the kept words joined
+    by single spaces. It is empty for null texts and texts without words; texts shorter than the window lose nothing. Rows that share an id
     must have the same text. Other columns are ignored.
     """
     spark, documents = documents.sparkSession, texts(documents)
     digests = materialize(documents.mapInArrow(
-        _digests(window), "doc_id bigint, n_words bigint, kept_sha256 string, phrases array<bigint>"),
+        _digests(window), "doc_id bigint, n_words bigint, phrases array<bigint>"),
         work_dir(spark, "text_digests"))
     covered = materialize(repeated_windows(documents, digests, window).distinct().groupBy("doc_id").agg(
         F.collect_list("start").alias("starts")), work_dir(spark, "covered"))
-    cut = texts_with(documents, covered).join(covered, "doc_id").select("doc_id", "text", "starts").mapInArrow(
-        _without(window), "doc_id bigint, n_removed bigint, rest_sha256 string").dropDuplicates(["doc_id"])
-    return digests.join(cut, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("rest_sha256", "kept_sha256").alias("kept_sha256"))
+    return texts_beside(documents, covered, "starts").mapInArrow(
+        _without(window), "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the 50-word passages that earlier documents have."""
-    return remove_repeated_passages(load_table(spark, root, "documents"))
+    """Counts and digests of all documents without the 50-word passages that earlier documents have."""
+    rest = remove_repeated_passages(load_table(spark, root, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
