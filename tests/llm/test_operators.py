@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tripflow.llm import chat, contamination, identifiers, mixing, near_duplicates, neighbours, phrases, quality, suffixes, tokens
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -95,6 +96,16 @@ def test_mix_meets_capped_targets(spark):
     assert sum(r.taken for r in rows if r.doc_id >= 90) == 120 and sum(r.taken for r in rows) == 400
 
 
+def test_mixed_rows_hold_the_words_taken(spark):
+    docs = spark.createDataFrame([(i, "a b\nc d e f g", "big" if i < 90 else None) for i in range(100)], "doc_id long, text string, source string")
+    taken = {r.doc_id: r.taken for r in mixing.mix_sources(docs).collect() if r.taken}
+    found = {}
+    for row in corpus_pipeline.mix(spark, docs, "").collect():
+        assert "a b\nc d e f g".startswith(row.text)
+        found[row.doc_id] = found.get(row.doc_id, 0) + len(row.text.split())
+    assert found == taken
+
+
 def test_nearest_breaks_ties_by_id(spark):
     vectors = neighbours.integer_vectors(spark.createDataFrame(
         [(0, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [1.0, 0.0]), (4, [0.5, 0.0]), (5, None), (6, [float("nan"), 1.0])],
