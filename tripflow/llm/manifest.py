@@ -72,7 +72,7 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     return rows
 
 
-def _leaves(node: Column, width: Column, proof: Column, level: int = LEVELS) -> Column:
+def _leaves(node: Column, width: Column, proof: Column, level: int) -> Column:
     """All leaves under ``node``, each with the steps from it up to the end of ``proof``."""
     if not level:
         return F.array(F.struct(node.hash.alias("hash"), node.item.alias("item"), proof.alias("proof")))
@@ -97,7 +97,7 @@ def _trees(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         upper, roots = _trees(blocks.select("tree", F.col("block").alias("rank"), F.ceil(F.col("width") / (1 << LEVELS)).alias("width"),
                                             F.col("node.hash").alias("hash"), F.col("block").alias("item")))
         above = blocks.join(upper.select("tree", F.col("item").alias("block"), "root", F.col("proof").alias("above")), ["tree", "block"])
-    found = above.select("tree", "root", F.explode(_leaves(F.col("node"), F.col("width"), F.col("above"))).alias("leaf"))
+    found = above.select("tree", "root", F.explode(_leaves(F.col("node"), F.col("width"), F.col("above"), LEVELS)).alias("leaf"))
     return found.select("tree", "leaf.hash", "leaf.item", "root", "leaf.proof"), roots
 
 
