@@ -15,7 +15,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -128,36 +128,54 @@ def merge_insert_only(source: DataFrame, target_path: str, key: str,
     write_append(source, target_path, partition_by)
 
 
+def partition_values(df: DataFrame, column: str) -> list:
+    """The different values of a partition column, NULL included; there are as many as folders, so few."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(column: str, values: Sequence) -> Column:
+    """Condition that keeps the partitions of ``values``; as it compares with literals, no other is listed or read."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 def merge_upsert(source: DataFrame, target_path: str, key: Sequence[str],
                  partition_by: Sequence[str]) -> None:
     """Replace target rows that share ``key`` with a source row; insert the rest.
 
-    Only partitions the source touches are rewritten. ``key`` must determine
-    the partition columns. New source columns are appended to the table;
-    rows of untouched partitions read them as NULL.
+    Only the partitions the source touches are read and rewritten: their values
+    are listed first. ``source`` is thus evaluated more than once; pass a stored
+    or persisted frame if that is dear. ``key`` must determine the partition
+    (the first of ``partition_by``; rows are sorted by the others). New source
+    columns are appended to the table; rows of untouched partitions read them
+    as NULL.
     """
     spark = source.sparkSession
-    key = list(key)
+    key, partition_col = list(key), partition_by[0]
     if not table_exists(spark, target_path):
-        write_partitioned(source, target_path, partition_by[0], cluster_by=partition_by[1:])
+        write_partitioned(source, target_path, partition_col, cluster_by=partition_by[1:])
         return
-    target = spark.read.option("mergeSchema", "true").parquet(target_path)
-    touched = source.select(*[F.col(c).alias(f"_touched_{c}") for c in partition_by]).distinct()
-    # NULL-safe, so that the rows of a NULL partition are kept when it is rewritten.
-    same_partition = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_touched_{c}")) for c in partition_by])
-    in_touched = target.join(touched, same_partition, "left_semi")
+    touched = partition_values(source, partition_col)
+    if not touched:
+        return
+    in_touched = spark.read.option("mergeSchema", "true").parquet(target_path).filter(in_partitions(partition_col, touched))
     # Keys match NULL-safely, so a NULL key is replaced like any other value.
     incoming = source.select(*[F.col(k).alias(f"_new_{k}") for k in key])
     same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key])
     kept = in_touched.join(incoming, same_key, "left_anti")
     merged = kept.unionByName(source, allowMissingColumns=True)
-    write_partitioned(merged, target_path, partition_by[0], cluster_by=partition_by[1:],
+    write_partitioned(merged, target_path, partition_col, cluster_by=partition_by[1:],
                       mode="overwrite", dynamic=True)
 
 
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    """Whether a frame has at most ``limit`` rows (a bounded count)."""
-    return df.limit(limit + 1).count() <= limit
+def overwrite_partitions(rows: DataFrame, target_path: str, partition_col: str, values: Sequence) -> None:
+    """Make ``rows`` all that the partitions of ``values`` hold; one without rows is replaced by an empty file."""
+    left = {str(v) for v in partition_values(rows, partition_col)}
+    write_partitioned(rows, target_path, partition_col, mode="overwrite", dynamic=True)
+    empty = rows.sparkSession.createDataFrame([], rows.drop(partition_col).schema)
+    for value in sorted(str(v) for v in values if v is not None and str(v) not in left):
+        log.info("partition %s=%s is left without rows", partition_col, value)
+        empty.write.mode("overwrite").parquet(f"{target_path}/{partition_col}={value}")
 
 
 def replace_interval(source: DataFrame, target_path: str, column: str,
@@ -186,15 +204,8 @@ def replace_interval(source: DataFrame, target_path: str, column: str,
     kept = target.filter(in_days).filter(~((F.col(column) >= lo) & (F.col(column) < hi))
                                          | F.col(column).isNull())
     merged = kept.unionByName(source, allowMissingColumns=True)
-    days_before = {r[0] for r in target.filter(in_days).select(partition_col).distinct().collect()}
-    days_after = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    write_partitioned(merged, target_path, partition_col, mode="overwrite", dynamic=True)
-    emptied = sorted(d for d in days_before - days_after if d is not None)
-    if emptied:
-        empty = spark.createDataFrame([], target.drop(partition_col).schema)
-        for day in emptied:
-            log.info("interval replace empties partition %s=%s", partition_col, day)
-            empty.write.mode("overwrite").parquet(f"{target_path}/{partition_col}={day}")
+    days = {*partition_values(target.filter(in_days), partition_col), *partition_values(source, partition_col)}
+    overwrite_partitions(merged, target_path, partition_col, list(days))
 
 
 def delete_insert(source: DataFrame, target_path: str, key: str) -> None:

@@ -6,8 +6,9 @@
   batch after a failure writes the same values again: the sink is idempotent.
 * ``start_append``: every row appended to a Parquet table through Spark's file
   sink, whose commit log makes a restart neither lose nor repeat rows.
-* ``start_sessions``: events merged into the stored sessions of their zones
-  batch by batch, so late events extend or join sessions already written.
+* ``start_sessions``: events merged into the stored sessions near them batch by
+  batch, so late events extend or join sessions already written. What a batch
+  writes is stored before the table changes, so a crash loses and doubles nothing.
 * ``start_complete``: a running aggregate rewritten whole each batch.
 
 All runners take a ``checkpoint`` folder (offsets, window state and commit
@@ -16,13 +17,15 @@ log) and a trigger; ``available_now=True`` drains what is available and stops.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.sinks.writers import merge_upsert, table_exists, write_partitioned, write_replace
+from tripflow.sinks.batches import Plan, apply_batch
+from tripflow.sinks.writers import in_partitions, merge_upsert, partition_values, table_exists, write_replace
 from tripflow.streaming import windows as win
 
 # Default trigger interval of long-running jobs.
@@ -44,9 +47,10 @@ def finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 
 def upsert_batch(batch: DataFrame, target: str, key: Sequence[str], time_col: str = "window_start") -> None:
-    """Replace the sink rows sharing ``key`` with the batch's rows; insert the rest."""
-    keyed = batch.withColumn(WINDOW_DAY, F.date_format(F.col(time_col), "yyyy-MM-dd"))
+    """Replace the sink rows sharing ``key`` with the batch's rows; insert the rest. The batch is worked out once."""
+    keyed = batch.withColumn(WINDOW_DAY, F.date_format(F.col(time_col), "yyyy-MM-dd")).persist()
     merge_upsert(keyed, target, key=list(key), partition_by=[WINDOW_DAY])
+    keyed.unpersist()
 
 
 def start_upsert(windows: DataFrame, target: str, key: Sequence[str], checkpoint: str,
@@ -78,49 +82,62 @@ def start_complete(aggregate: DataFrame, target: str, checkpoint: str, available
 SESSION_COLUMNS = ["window_start", "window_end", "pulocationid", "num_trips"]
 
 
-def merge_session_batch(batch: DataFrame, batch_id: int, target: str, gap: str) -> None:
-    """Merge one batch of events into the stored sessions of the zones it touches.
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """Names a batch of one stream; a stream with a new checkpoint counts its batches anew."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
 
-    Only stored sessions within ``gap`` of the batch's time span per zone can
-    change; they are merged with the new events and the touched zones are
-    rewritten. Every written row carries the batch id, so a batch replayed
-    after a failure is recognised and skipped.
+
+def plan_sessions(fresh: DataFrame, target: str, gap: str) -> Plan:
+    """What new sessions make of the stored ones: the rows of every day on which a session changes.
+
+    A stored session changes if it lies within ``gap`` of a new one. Candidates
+    are matched by zone and hour, so a busy zone costs no more than the sessions
+    near the new events. Days are those on which sessions begin.
     """
-    spark = batch.sparkSession
-    events = batch.filter(F.col("event_time").isNotNull() & F.col("pu_location_id").isNotNull())
-    fresh = win.event_intervals(events, "pu_location_id")
-    if table_exists(spark, target):
-        stored = spark.read.parquet(target)
-        if stored.filter(F.col("_batch_id") >= batch_id).limit(1).count() > 0:
-            return
-        span = fresh.groupBy("key").agg(F.min("start").alias("_lo"), F.max("last").alias("_hi"))
-        old = stored.select(F.col("pulocationid").cast("bigint").alias("key"),
-                            F.col("window_start").alias("start"),
-                            (F.col("window_end") - F.expr(f"INTERVAL {gap}")).alias("last"),
-                            F.col("num_trips").alias("n"))
-        zone_old = old.join(span, "key", "inner")
-        near = ((F.col("last") >= F.col("_lo") - F.expr(f"INTERVAL {gap}"))
-                & (F.col("start") <= F.col("_hi") + F.expr(f"INTERVAL {gap}")))
-        affected = zone_old.filter(near).drop("_lo", "_hi")
-        untouched = zone_old.filter(~near).drop("_lo", "_hi")
-        merged = win.merge_intervals(affected.unionByName(fresh), ["key"], gap).unionByName(untouched)
-    else:
-        merged = win.merge_intervals(fresh, ["key"], gap)
-    out = win.sessions_from_intervals(merged, gap).withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-    write_partitioned(out, target, "pulocationid", cluster_by=["window_start"], mode="overwrite", dynamic=True)
+    spark, pause = fresh.sparkSession, F.expr(f"INTERVAL {gap}")
+    day = F.date_format("window_start", "yyyy-MM-dd").alias(WINDOW_DAY)
+    days = partition_values(win.sessions_from_intervals(fresh, gap).select(day), WINDOW_DAY)
+    if not table_exists(spark, target) or not days:
+        return win.sessions_from_intervals(fresh, gap).select("*", day), days
+    stored = spark.read.parquet(target).select(
+        F.col("pulocationid").cast("bigint").alias("key"), F.col("window_start").alias("start"),
+        (F.col("window_end") - pause).alias("last"), F.col("num_trips").alias("n"),
+        F.date_format(WINDOW_DAY, "yyyy-MM-dd").alias(WINDOW_DAY))
+
+    def hours(start: str, last: str) -> Column:
+        return F.explode(F.sequence(F.date_trunc("hour", F.col(start) - pause), F.date_trunc("hour", F.col(last) + pause),
+                                    F.expr("INTERVAL 1 HOUR"))).alias("hour")
+
+    new = fresh.select("key", F.col("start").alias("new_start"), F.col("last").alias("new_last"), hours("start", "last"))
+    first, latest = fresh.agg(F.min("start"), F.max("last")).first()
+    around = stored.filter((F.col("last") >= F.lit(first) - pause) & (F.col("start") <= F.lit(latest) + pause))
+    near = (F.col("start") <= F.col("new_last") + pause) & (F.col("last") >= F.col("new_start") - pause)
+    changed = around.select("*", hours("start", "last")).join(new, ["key", "hour"]).filter(near).select(stored.columns).distinct()
+    days = sorted({*days, *partition_values(changed, WINDOW_DAY)})
+    merged = win.merge_intervals(changed.drop(WINDOW_DAY).unionByName(fresh), ["key"], gap)
+    kept = stored.filter(in_partitions(WINDOW_DAY, days)).join(changed, ["key", "start"], "left_anti").select(merged.columns)
+    return win.sessions_from_intervals(merged.unionByName(kept), gap).select("*", day), days
+
+
+def merge_session_batch(batch: DataFrame, name: str, target: str, gap: str) -> None:
+    """Merge one batch of events into the stored sessions, once for each ``name``, also after a crash while writing."""
+    known = batch.filter(F.col("event_time").isNotNull() & F.col("pu_location_id").isNotNull())
+    fresh = win.merge_intervals(win.event_intervals(known, "pu_location_id"), ["key"], gap).persist()
+    apply_batch(batch.sparkSession, target, name, lambda: plan_sessions(fresh, target, gap), WINDOW_DAY)
+    fresh.unpersist()
 
 
 def start_sessions(events: DataFrame, target: str, checkpoint: str, gap: str = "5 minutes",
                    available_now: bool = False, interval: str = PROCESSING_INTERVAL) -> StreamingQuery:
     """Sessionize a stream of events into a table keyed by (window_start, window_end, zone)."""
     writer = (events.select("pu_location_id", "event_time").writeStream.outputMode("append")
-              .foreachBatch(lambda batch, batch_id: merge_session_batch(batch, batch_id, target, gap))
+              .foreachBatch(lambda batch, batch_id: merge_session_batch(batch, batch_name(checkpoint, batch_id), target, gap))
               .option("checkpointLocation", checkpoint))
     return finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
 def read_sessions(spark, target: str) -> DataFrame:
-    """The session table without its bookkeeping column."""
+    """The session table without its storage partition."""
     return spark.read.parquet(target).select(*SESSION_COLUMNS)
 
 
