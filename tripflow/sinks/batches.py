@@ -40,13 +40,8 @@ def planned_partitions(spark: SparkSession, target: str, batch: str) -> list[str
     return [r.value for r in rows if r.value is not None] if {r.batch for r in rows} == {batch} else None
 
 
-def apply_batch(spark: SparkSession, target: str, batch: str, plan: Callable[[], Plan], partition_col: str) -> None:
-    """Replace the partitions of ``target`` that ``plan`` names by its rows, once for each name of a ``batch``.
-
-    ``plan`` reads the table as the batch before left it. Partition values are texts.
-    """
-    if _marked(spark, f"{target}/_written/{batch}"):
-        return
+def store_plan(spark: SparkSession, target: str, batch: str, plan: Callable[[], Plan]) -> list[str]:
+    """Work out what ``batch`` writes and store it, unless that is done; return the partitions it replaces."""
     values = planned_partitions(spark, target, batch)
     if values is None:
         rows, values = plan()
@@ -54,6 +49,22 @@ def apply_batch(spark: SparkSession, target: str, batch: str, plan: Callable[[],
         # Written last and as one file, so it is there only if the rows are.
         listed = spark.createDataFrame([(batch, v) for v in [*values, None]], "batch string, value string")
         write_replace(listed.coalesce(1), f"{target}/_plan/partitions")
+    return list(values)
+
+
+def planned_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of the stored plan."""
+    return spark.read.parquet(f"{target}/_plan/rows")
+
+
+def apply_batch(spark: SparkSession, target: str, batch: str, plan: Callable[[], Plan], partition_col: str) -> None:
+    """Replace the partitions of ``target`` that ``plan`` names by its rows, once for each name of a ``batch``.
+
+    ``plan`` reads the table as the batch before left it. Partition values are texts.
+    """
+    if _marked(spark, f"{target}/_written/{batch}"):
+        return
+    values = store_plan(spark, target, batch, plan)
     if values:
-        overwrite_partitions(spark.read.parquet(f"{target}/_plan/rows"), target, partition_col, values)
+        overwrite_partitions(planned_rows(spark, target), target, partition_col, values)
     _mark(spark, f"{target}/_written/{batch}")

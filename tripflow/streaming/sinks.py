@@ -119,10 +119,15 @@ def plan_sessions(fresh: DataFrame, target: str, gap: str) -> Plan:
     return win.sessions_from_intervals(merged.unionByName(kept), gap).select("*", day), days
 
 
+def new_sessions(batch: DataFrame, gap: str) -> DataFrame:
+    """The sessions of one batch by itself, as intervals."""
+    known = batch.filter(F.col("event_time").isNotNull() & F.col("pu_location_id").isNotNull())
+    return win.merge_intervals(win.event_intervals(known, "pu_location_id"), ["key"], gap)
+
+
 def merge_session_batch(batch: DataFrame, name: str, target: str, gap: str) -> None:
     """Merge one batch of events into the stored sessions, once for each ``name``, also after a crash while writing."""
-    known = batch.filter(F.col("event_time").isNotNull() & F.col("pu_location_id").isNotNull())
-    fresh = win.merge_intervals(win.event_intervals(known, "pu_location_id"), ["key"], gap).persist()
+    fresh = new_sessions(batch, gap).persist()
     apply_batch(batch.sparkSession, target, name, lambda: plan_sessions(fresh, target, gap), WINDOW_DAY)
     fresh.unpersist()
 
