@@ -41,6 +41,8 @@ SLIDING_COLUMNS = ["window_start", "window_end", "PULocationID", "num_trips", "t
 SLIDING_DDL = ("window_start timestamp, window_end timestamp, PULocationID int, num_trips bigint, "
                "total_revenue double")
 SESSION_DDL = "window_start timestamp, window_end timestamp, pulocationid int, num_trips bigint"
+SURGE_COLUMNS = ["window_start", "window_end", "pu_location_id", "num_trips", "prior_day_trips"]
+SURGE_DDL = "window_start timestamp, window_end timestamp, pu_location_id int, num_trips bigint, prior_day_trips bigint"
 PASS_THROUGH_COLUMNS = ["PULocationID", "DOLocationID", "trip_distance", "total_amount", "pickup_datetime"]
 PASS_THROUGH_DDL = ("PULocationID int, DOLocationID int, trip_distance double, total_amount double, "
                     "pickup_datetime timestamp")
@@ -50,8 +52,8 @@ def topic_path(root: str) -> str:
     return f"{root.rstrip('/')}/ride_messages.parquet"
 
 
-def ride_stream(spark: SparkSession, source: str, topic: str, start=None) -> DataFrame:
-    """Valid decoded messages of one topic, as a stream."""
+def ride_stream(spark: SparkSession, source: str, topic: str | None = None, start=None) -> DataFrame:
+    """Valid decoded messages of one topic, or of both, as a stream."""
     stream = read_topic(spark, source, stream=True, start=start or "earliest")
     return msg.valid_messages(stream, topic)
 
@@ -184,6 +186,17 @@ def session_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_sessions(spark, target)
 
 
+def surge_run(spark: SparkSession, source: str, base: str, available_now: bool = True) -> DataFrame:
+    """Demand surges over both topics, kept in tables under ``base``; return those that hold now."""
+    sinks.start_surges(ride_stream(spark, source), f"{base}/quarters", f"{base}/surges", f"{base}/checkpoint", available_now)
+    return sinks.empty_if_absent(spark, f"{base}/surges", SURGE_COLUMNS, SURGE_DDL)
+
+
+def zone_surge_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Zones and hours with at least three times the demand of the day before, after the whole stream."""
+    return surge_run(spark, topic_path(root), work_dir(spark, "zone_surges"))
+
+
 def running_ride_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid green messages and those over five miles, counted until the topic is drained."""
     green = ride_stream(spark, topic_path(root), msg.GREEN_TOPIC)
@@ -335,6 +348,15 @@ SELECT MIN(t) AS window_start, MAX(t) + INTERVAL 5 MINUTE AS window_end, z AS pu
 FROM g GROUP BY z, sid
 """
 
+ZONE_SURGE_WINDOWS_SQL = f"""
+WITH e AS (SELECT pu_location_id AS z, event_time AS t FROM ({RIDE_MESSAGE_DECODE_SQL})),
+w AS (SELECT z, time_bucket(INTERVAL '15 minutes', t) - INTERVAL (k * 15) MINUTE AS s, COUNT(*) AS n
+      FROM e, range(0, 4) AS r(k) GROUP BY 1, 2),
+p AS (SELECT z, s, n, (SELECT COUNT(*) FROM e WHERE e.z = w.z AND t >= s - INTERVAL 24 HOUR AND t < s) AS before FROM w WHERE n >= 3)
+SELECT s AS window_start, s + INTERVAL 1 HOUR AS window_end, z AS pu_location_id, n AS num_trips, before AS prior_day_trips
+FROM p WHERE 8 * n >= before
+"""
+
 RUNNING_RIDE_COUNTS_SQL = f"""
 SELECT COUNT(*) AS total_trips, COUNT(*) FILTER (WHERE trip_distance > 5.0) AS trips_over_5 FROM {_GREEN}
 """

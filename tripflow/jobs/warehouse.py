@@ -7,7 +7,9 @@ the session's shared work folder and return the stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import quality as q
@@ -25,20 +27,20 @@ FRESHNESS_NOW = "2021-01-02 00:00:00"
 
 # ---------------------------------------------------------------- lazy model graph
 
-def staged_green(spark: SparkSession, root: str) -> DataFrame:
-    return wh.stage_green(load_table(spark, root, "green_trips"))
+def staged_green(spark: SparkSession, root: str, added: Mapping[str, Column] | None = None) -> DataFrame:
+    return wh.stage_green(load_table(spark, root, "green_trips"), added=added)
 
 
-def staged_yellow(spark: SparkSession, root: str) -> DataFrame:
-    return wh.stage_yellow(load_table(spark, root, "yellow_trips"))
+def staged_yellow(spark: SparkSession, root: str, added: Mapping[str, Column] | None = None) -> DataFrame:
+    return wh.stage_yellow(load_table(spark, root, "yellow_trips"), added=added)
 
 
-def unioned(spark: SparkSession, root: str) -> DataFrame:
-    return wh.trips_unioned(staged_green(spark, root), staged_yellow(spark, root))
+def unioned(spark: SparkSession, root: str, added: Mapping[str, Column] | None = None) -> DataFrame:
+    return wh.trips_unioned(staged_green(spark, root, added), staged_yellow(spark, root, added))
 
 
-def enriched(spark: SparkSession, root: str) -> DataFrame:
-    return wh.trips_enriched(unioned(spark, root), load_table(spark, root, "payment_type_lookup"))
+def enriched(spark: SparkSession, root: str, added: Mapping[str, Column] | None = None) -> DataFrame:
+    return wh.trips_enriched(unioned(spark, root, added), load_table(spark, root, "payment_type_lookup"))
 
 
 def zones(spark: SparkSession, root: str) -> DataFrame:
@@ -113,9 +115,10 @@ def build_fact(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, target: str, merge_schema: bool = True) -> DataFrame:
-    """The stored fact; ``merge_schema`` reconciles partitions written before a column was added."""
+    """The stored fact with all columns it has gained; ``merge_schema`` finds those that older partitions lack."""
     reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
-    return reader.parquet(target).select(*wh.FACT)
+    stored = reader.parquet(target).drop("pickup_month")
+    return stored.select(*wh.FACT, *wh.beyond(stored, wh.FACT))
 
 
 def trip_fact_build(spark: SparkSession, root: str) -> DataFrame:
@@ -127,17 +130,18 @@ def trip_fact_build(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-def update_fact(spark: SparkSession, root: str, target: str) -> DataFrame:
+def update_fact(spark: SparkSession, root: str, target: str, added: Mapping[str, Column] | None = None) -> DataFrame:
     """Incremental fact update: trips picked up after the fact's latest pickup, merged on trip_id.
 
     Matching trip ids are replaced, others inserted; only the pickup months
-    the new trips touch are rewritten. Columns new to the model are appended
-    (older rows read them as NULL). An absent or empty target is a full load.
+    the new trips touch are read and rewritten. ``added`` names columns that the
+    model has gained, made from the raw ones: the table gains them too, and trips
+    stored before read them as NULL. An absent or empty target is a full load.
     """
     existing = spark.read.option("mergeSchema", "true").parquet(target) if table_exists(spark, target) else None
-    new = rows_after_high_water(enriched(spark, root), existing, "pickup_datetime")
-    new_fact = wh.with_pickup_month(q.enforce_contract(wh.fact_trips(new, zones(spark, root)), wh.FACT_CONTRACT))
-    merge_upsert(new_fact, target, key=["trip_id"], partition_by=["pickup_month"])
+    new = rows_after_high_water(enriched(spark, root, added), existing, "pickup_datetime")
+    new_fact = q.enforce_contract(wh.fact_trips(new, zones(spark, root)), wh.FACT_CONTRACT, new_columns=True)
+    merge_upsert(materialize(wh.with_pickup_month(new_fact), work_dir(spark, "new_trips")), target, key=["trip_id"], partition_by=["pickup_month"])
     return read_fact(spark, target)
 
 

@@ -104,10 +104,13 @@ def contract_report(df: DataFrame, contract: Sequence[ColumnContract]) -> DataFr
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def enforce_contract(df: DataFrame, contract: Sequence[ColumnContract]) -> DataFrame:
-    """Reject ``df`` (raise) when its names or types differ from ``contract``; else return it."""
+def enforce_contract(df: DataFrame, contract: Sequence[ColumnContract], new_columns: bool = False) -> DataFrame:
+    """Reject ``df`` (raise) when its names or types differ from ``contract``; else return it.
+
+    With ``new_columns`` it may have columns that the contract does not declare.
+    """
     report = contract_report(df, contract)
-    bad = [r for r in report.collect() if not r["ok"]]
+    bad = [r for r in report.collect() if not r["ok"] and not (new_columns and r["declared_type"] is None)]
     if bad:
         raise CheckFailed("contract violated: " + ", ".join(
             f"{r['column_name']} declared {r['declared_type']} got {r['actual_type']}" for r in bad))

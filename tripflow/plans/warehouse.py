@@ -7,6 +7,7 @@ with the zone and payment lookups broadcast after a bounded size check.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,12 +104,14 @@ def _sample(df: DataFrame, column: str, sample_month: str | None) -> DataFrame:
     return df.filter((F.col(column) >= start) & (F.col(column) < end))
 
 
-def stage_green(raw: DataFrame, sample_month: str | None = None) -> DataFrame:
+def stage_green(raw: DataFrame, sample_month: str | None = None, added: Mapping[str, Column] | None = None) -> DataFrame:
     """Raw green rows as 19 typed, canonically named columns; rows without a vendor dropped.
 
     Rate code, trip type and payment type are safe casts (NULL instead of a
     failure); the other integers are strict. Money and distance become
     ``decimal(18,3)``. ``sample_month`` (``yyyy-MM``) keeps one month of pickups.
+    ``added`` names columns that the model gains, made from the raw ones; the
+    later steps carry them along.
     """
     df = _sample(raw.filter(F.col("VendorID").isNotNull()), "lpep_pickup_datetime", sample_month)
     return df.select(
@@ -124,11 +127,12 @@ def stage_green(raw: DataFrame, sample_month: str | None = None) -> DataFrame:
         _int(df, "trip_type", False).alias("trip_type"),
         *[to_decimal(c).alias(c) for c in MONEY_COLUMNS],
         _int(df, "payment_type", False).alias("payment_type"),
+        *[column.alias(name) for name, column in (added or {}).items()],
     )
 
 
-def stage_yellow(raw: DataFrame, sample_month: str | None = None) -> DataFrame:
-    """Raw yellow rows as 17 typed columns (no trip type or e-hail fee); strict casts."""
+def stage_yellow(raw: DataFrame, sample_month: str | None = None, added: Mapping[str, Column] | None = None) -> DataFrame:
+    """Raw yellow rows as 17 typed columns (no trip type or e-hail fee) and those ``added``; strict casts."""
     df = _sample(raw.filter(F.col("VendorID").isNotNull()), "tpep_pickup_datetime", sample_month)
     return df.select(
         _int(df, "VendorID", True).alias("vendor_id"),
@@ -142,6 +146,7 @@ def stage_yellow(raw: DataFrame, sample_month: str | None = None) -> DataFrame:
         to_decimal("trip_distance").alias("trip_distance"),
         *[to_decimal(c).alias(c) for c in MONEY_COLUMNS if c != "ehail_fee"],
         _int(df, "payment_type", True).alias("payment_type"),
+        *[column.alias(name) for name, column in (added or {}).items()],
     )
 
 
@@ -169,6 +174,11 @@ def fhv_monthly_trips(staged_fhv: DataFrame) -> DataFrame:
                  F.count_distinct("pickup_location_id").alias("pickup_zones")))
 
 
+def beyond(df: DataFrame, declared: Sequence[str]) -> list[str]:
+    """Columns that the model has gained over the declared ones."""
+    return [c for c in df.columns if c not in declared]
+
+
 def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Staged green and yellow trips in one table tagged 'Green' / 'Yellow'.
 
@@ -178,7 +188,8 @@ def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
                             "ehail_fee": F.lit(0).cast(MONEY),
                             "service_type": F.lit("Yellow")})
     g = green.withColumn("service_type", F.lit("Green"))
-    return g.select(*UNIONED).unionByName(y.select(*UNIONED))
+    columns = [*UNIONED, *beyond(g, UNIONED)]
+    return g.select(*columns).unionByName(y.select(*columns))
 
 
 def trips_enriched(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
@@ -188,7 +199,8 @@ def trips_enriched(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     values. A NULL payment type becomes 0; a code with no lookup row is
     described as 'Unknown'.
     """
-    tie_breakers = [c for c in UNIONED if c not in TRIP_KEY and c != "dropoff_datetime"]
+    added = beyond(unioned, UNIONED)
+    tie_breakers = [c for c in [*UNIONED, *added] if c not in TRIP_KEY and c != "dropoff_datetime"]
     kept = first_per_key(unioned, TRIP_KEY,
                          [F.col("dropoff_datetime").asc_nulls_last(),
                           *[F.col(c).asc_nulls_last() for c in tie_breakers]])
@@ -198,7 +210,7 @@ def trips_enriched(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
                              "trip_id": surrogate_key(TRIP_KEY)})
            .join(sized_broadcast(lookup), F.col("payment_type") == F.col("_pt"), "left")
            .withColumn("payment_type_description", fill_default("_desc", "Unknown")))
-    return out.select(*ENRICHED)
+    return out.select(*ENRICHED, *added)
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:
@@ -219,7 +231,7 @@ def fact_trips(enriched: DataFrame, zones_dim: DataFrame) -> DataFrame:
         "do": ("dropoff_location_id", {"borough": "dropoff_borough", "zone": "dropoff_zone"}),
     }, how="left")
     out = out.withColumn("trip_duration_minutes", minute_boundaries("pickup_datetime", "dropoff_datetime"))
-    return out.select(*FACT)
+    return out.select(*FACT, *beyond(enriched, ENRICHED))
 
 
 def dim_vendors(fact: DataFrame) -> DataFrame:

@@ -11,44 +11,52 @@ readers pass over names that begin with an underscore.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.sinks.writers import overwrite_partitions, table_exists, write_replace
+from tripflow.sinks.writers import overwrite_partitions, write_replace
 
 #: What a batch writes: rows, and the values of the partitions that they replace.
 Plan = tuple[DataFrame, Sequence[str]]
 
 
-def _mark(spark: SparkSession, path: str) -> None:
+def _place(spark: SparkSession, path: str) -> tuple:
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(place)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
-def _marked(spark: SparkSession, path: str) -> bool:
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+def _write_note(spark: SparkSession, path: str, note: object) -> None:
+    """Store a small note; it appears under its name only when it is whole."""
+    files, draft = _place(spark, f"{path}.draft")
+    out = files.create(draft, True)
+    out.write(json.dumps(note).encode())
+    out.close()
+    files.rename(draft, _place(spark, path)[1])
 
 
-def planned_partitions(spark: SparkSession, target: str, batch: str) -> list[str] | None:
-    """The partitions that ``batch`` replaces, if its plan is completely stored."""
-    path = f"{target}/_plan/partitions"
-    if not table_exists(spark, path):
+def _read_note(spark: SparkSession, path: str) -> object:
+    """A stored note, or None."""
+    files, place = _place(spark, path)
+    if not files.exists(place):
         return None
-    rows = spark.read.parquet(path).collect()
-    return [r.value for r in rows if r.value is not None] if {r.batch for r in rows} == {batch} else None
+    source = files.open(place)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    finally:
+        source.close()
 
 
 def store_plan(spark: SparkSession, target: str, batch: str, plan: Callable[[], Plan]) -> list[str]:
     """Work out what ``batch`` writes and store it, unless that is done; return the partitions it replaces."""
-    values = planned_partitions(spark, target, batch)
-    if values is None:
-        rows, values = plan()
-        write_replace(rows, f"{target}/_plan/rows")
-        # Written last and as one file, so it is there only if the rows are.
-        listed = spark.createDataFrame([(batch, v) for v in [*values, None]], "batch string, value string")
-        write_replace(listed.coalesce(1), f"{target}/_plan/partitions")
+    ready = f"{target}/_plan/ready-{batch}"
+    values = _read_note(spark, ready)
+    if values is not None:
+        return values
+    rows, values = plan()
+    write_replace(rows, f"{target}/_plan/rows")
+    _write_note(spark, ready, list(values))
     return list(values)
 
 
@@ -62,9 +70,10 @@ def apply_batch(spark: SparkSession, target: str, batch: str, plan: Callable[[],
 
     ``plan`` reads the table as the batch before left it. Partition values are texts.
     """
-    if _marked(spark, f"{target}/_written/{batch}"):
+    record = f"{target}/_written/{batch}"
+    if _read_note(spark, record) is not None:
         return
     values = store_plan(spark, target, batch, plan)
     if values:
         overwrite_partitions(planned_rows(spark, target), target, partition_col, values)
-    _mark(spark, f"{target}/_written/{batch}")
+    _write_note(spark, record, values)

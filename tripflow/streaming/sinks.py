@@ -17,6 +17,7 @@ log) and a trigger; ``available_now=True`` drains what is available and stops.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Sequence
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.sinks.batches import Plan, apply_batch
-from tripflow.sinks.writers import in_partitions, merge_upsert, partition_values, table_exists, write_replace
+from tripflow.sinks.writers import (in_partitions, materialize, merge_upsert, overwrite_partitions, partition_values, table_exists,
+                                    write_replace)
 from tripflow.streaming import windows as win
 
 # Default trigger interval of long-running jobs.
@@ -96,7 +98,7 @@ def plan_sessions(fresh: DataFrame, target: str, gap: str) -> Plan:
     """
     spark, pause = fresh.sparkSession, F.expr(f"INTERVAL {gap}")
     day = F.date_format("window_start", "yyyy-MM-dd").alias(WINDOW_DAY)
-    days = partition_values(win.sessions_from_intervals(fresh, gap).select(day), WINDOW_DAY)
+    first, latest, days = fresh.agg(F.min("start"), F.max("last"), F.collect_set(F.date_format("start", "yyyy-MM-dd"))).first()
     if not table_exists(spark, target) or not days:
         return win.sessions_from_intervals(fresh, gap).select("*", day), days
     stored = spark.read.parquet(target).select(
@@ -109,7 +111,6 @@ def plan_sessions(fresh: DataFrame, target: str, gap: str) -> Plan:
                                     F.expr("INTERVAL 1 HOUR"))).alias("hour")
 
     new = fresh.select("key", F.col("start").alias("new_start"), F.col("last").alias("new_last"), hours("start", "last"))
-    first, latest = fresh.agg(F.min("start"), F.max("last")).first()
     around = stored.filter((F.col("last") >= F.lit(first) - pause) & (F.col("start") <= F.lit(latest) + pause))
     near = (F.col("start") <= F.col("new_last") + pause) & (F.col("last") >= F.col("new_start") - pause)
     changed = around.select("*", hours("start", "last")).join(new, ["key", "hour"]).filter(near).select(stored.columns).distinct()
@@ -119,17 +120,15 @@ def plan_sessions(fresh: DataFrame, target: str, gap: str) -> Plan:
     return win.sessions_from_intervals(merged.unionByName(kept), gap).select("*", day), days
 
 
-def new_sessions(batch: DataFrame, gap: str) -> DataFrame:
-    """The sessions of one batch by itself, as intervals."""
+def new_sessions(batch: DataFrame, target: str, gap: str) -> DataFrame:
+    """The sessions of one batch by itself, as intervals, stored beside ``target``."""
     known = batch.filter(F.col("event_time").isNotNull() & F.col("pu_location_id").isNotNull())
-    return win.merge_intervals(win.event_intervals(known, "pu_location_id"), ["key"], gap)
+    return materialize(win.merge_intervals(win.event_intervals(known, "pu_location_id"), ["key"], gap), f"{target}/_plan/new")
 
 
 def merge_session_batch(batch: DataFrame, name: str, target: str, gap: str) -> None:
     """Merge one batch of events into the stored sessions, once for each ``name``, also after a crash while writing."""
-    fresh = new_sessions(batch, gap).persist()
-    apply_batch(batch.sparkSession, target, name, lambda: plan_sessions(fresh, target, gap), WINDOW_DAY)
-    fresh.unpersist()
+    apply_batch(batch.sparkSession, target, name, lambda: plan_sessions(new_sessions(batch, target, gap), target, gap), WINDOW_DAY)
 
 
 def start_sessions(events: DataFrame, target: str, checkpoint: str, gap: str = "5 minutes",
@@ -141,6 +140,38 @@ def start_sessions(events: DataFrame, target: str, checkpoint: str, gap: str = "
     return finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
+def refresh_surges(batch: DataFrame, quarters: str, target: str) -> None:
+    """Store changed quarter counts, then work out anew every day whose surges they can change.
+
+    A count belongs to windows of its own day, of the last hour before it and of
+    the 24 hours after it, so three days. Their partitions are replaced whole:
+    a window that is no surge any more leaves no row. A batch that comes again
+    writes the same.
+    """
+    spark = batch.sparkSession
+    counts = batch.persist()
+    changed = [r[0] for r in counts.select(F.to_date("window_start")).distinct().collect()]
+    if changed:
+        upsert_batch(counts, quarters, ["window_start", "pu_location_id"])
+
+        def around(reach: int) -> list[str]:
+            return sorted({str(day + dt.timedelta(days=n)) for day in changed for n in range(-reach, reach + 1)})
+
+        known = spark.read.parquet(quarters).filter(in_partitions(WINDOW_DAY, around(2)))
+        found = win.surges(known).withColumn(WINDOW_DAY, F.date_format("window_start", "yyyy-MM-dd"))
+        overwrite_partitions(found.filter(in_partitions(WINDOW_DAY, around(1))), target, WINDOW_DAY, around(1))
+    counts.unpersist()
+
+
+def start_surges(rides: DataFrame, quarters: str, target: str, checkpoint: str, available_now: bool = False,
+                 interval: str = PROCESSING_INTERVAL) -> StreamingQuery:
+    """Keep a table of demand surges that late messages add to and withdraw from; ``quarters`` holds the counts behind it."""
+    writer = (win.quarter_counts(rides).writeStream.outputMode("update")
+              .foreachBatch(lambda batch, _batch_id: refresh_surges(batch, quarters, target))
+              .option("checkpointLocation", checkpoint))
+    return finish(_trigger(writer, available_now, interval).start(), available_now)
+
+
 def read_sessions(spark, target: str) -> DataFrame:
     """The session table without its storage partition."""
     return spark.read.parquet(target).select(*SESSION_COLUMNS)

@@ -66,6 +66,30 @@ def sliding_revenue(rides: DataFrame, size: str = "1 hour", slide: str = "15 min
                 "PULocationID", "num_trips", "total_revenue")
 
 
+def quarter_counts(rides: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Trips per pickup zone and quarter of an hour."""
+    g = rides.groupBy(_window_cols("15 minutes", None, time_col).alias("w"), "pu_location_id")
+    return g.agg(F.count(F.lit(1)).alias("num_trips")).select(F.col("w.start").alias("window_start"), "pu_location_id", "num_trips")
+
+
+def surges(quarters: DataFrame, least: int = 3, factor: int = 3) -> DataFrame:
+    """One-hour windows, one each quarter of an hour, with ``factor`` times the zone's mean hour of the 24 hours before.
+
+    ``quarters`` are the zone's ``quarter_counts``, of the day before the first
+    window on. Windows need ``least`` trips. A zone has 96 quarters a day however
+    many trips it has, so both sums run over few rows.
+    """
+    count = quarters.select("pu_location_id", F.unix_seconds("window_start").alias("at"), F.col("num_trips").alias("n"))
+    starts = count.select("pu_location_id", F.explode(F.sequence(F.col("at") - 2700, F.col("at"), F.lit(900))).alias("at"), F.lit(0).alias("n"))
+    zone = Window.partitionBy("pu_location_id").orderBy("at")
+    both = count.unionByName(starts.distinct()).groupBy("pu_location_id", "at").agg(F.sum("n").alias("n"))
+    sums = both.select("pu_location_id", F.timestamp_seconds("at").alias("window_start"), F.timestamp_seconds(F.col("at") + 3600).alias("window_end"),
+                       F.sum("n").over(zone.rangeBetween(0, 2700)).alias("num_trips"),
+                       F.coalesce(F.sum("n").over(zone.rangeBetween(-86400, -1)), F.lit(0)).alias("prior_day_trips"))
+    return sums.filter((F.col("num_trips") >= least) & (F.col("num_trips") * 24 >= F.col("prior_day_trips") * factor)).select(
+        "window_start", "window_end", "pu_location_id", "num_trips", "prior_day_trips")
+
+
 def _merge_pass(intervals: DataFrame, keys: Sequence[str], gap: str) -> DataFrame:
     """One merge pass: within each ``keys`` group, intervals within ``gap`` of the running end join."""
     w = Window.partitionBy(*keys).orderBy("start", "last")
