@@ -53,15 +53,16 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def row_hash(columns: Iterable[ColumnLike], separator: str = "") -> Column:
-    """Lowercase hex MD5 of the columns' texts joined by ``separator``.
+def row_hash(columns: Iterable[ColumnLike], separator: str = "", binary: bool = False) -> Column:
+    """MD5 of the columns' texts joined by ``separator``: lowercase hex, or its 16 bytes if ``binary``.
 
     NULL hashes as empty text, so rows equal in every listed field share a
     hash. With the default empty separator, (1, 23) and (12, 3) collide,
     which is the behaviour of the monthly loader this reproduces.
     """
     parts = [F.coalesce(_col(c).cast("string"), F.lit("")) for c in columns]
-    return F.md5(F.concat_ws(separator, *parts))
+    digest = F.md5(F.concat_ws(separator, *parts))
+    return F.unhex(digest) if binary else digest
 
 
 def surrogate_key(columns: Iterable[ColumnLike]) -> Column:

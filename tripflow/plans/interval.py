@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import calendar_date, fill_default, wall_clock
 from tripflow.operators import quality as q
-from tripflow.operators.relational import first_per_key, sized_broadcast, union_by_name, unify_time_columns
+from tripflow.operators.relational import first_per_key, sized_broadcast, snake_case, union_by_name, unify_time_columns
 from tripflow.sources.files import read_monthly
 
 LANDING_COLUMNS = [
@@ -94,6 +94,16 @@ def stage(extracts: DataFrame, payments: DataFrame, start: str, end: str) -> Dat
     return joined.select(*[F.col(src).alias(name) for name, src in STAGED_COLUMNS])
 
 
+def landed_extracts(landed: DataFrame) -> DataFrame:
+    """The landing table with the column names that ``stage`` reads."""
+    return landed.toDF(*[snake_case(c) for c in landed.columns])
+
+
+def staging_checks(staged: DataFrame) -> DataFrame:
+    """The staged trips' declared checks, one row each."""
+    return q.run_checks("staging", staged, [*q.not_null("pickup_datetime", "taxi_type"), q.non_negative("trip_distance")])
+
+
 def daily_report(staged: DataFrame) -> DataFrame:
     """Per pickup day, taxi type and payment name ('unknown' for NULL): trips, revenue, tips, distance."""
     keyed = staged.withColumns({"trip_date": calendar_date("pickup_datetime"),
@@ -118,8 +128,7 @@ def quality_report(payments: DataFrame, staged: DataFrame, report: DataFrame,
     parts: Sequence[DataFrame] = [
         q.run_checks("payment_lookup", payments, [*q.not_null("payment_type_id"), q.unique("payment_type_id"),
                                                   *q.not_null("payment_type_name")]),
-        q.run_checks("staging", staged, [*q.not_null("pickup_datetime", "taxi_type"),
-                                         q.non_negative("trip_distance")]),
+        staging_checks(staged),
         q.run_checks("report", report, [q.non_negative("trip_count")]),
         staged.agg(F.count_if(t.isNull() & (t >= wall_clock(start)) & (t < wall_clock(end))).alias("n"))
         .select(F.lit("staging").alias("model"), F.lit("all_trips_have_pickup_datetime").alias("test"),

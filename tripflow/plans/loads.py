@@ -9,15 +9,17 @@ not hold yet, into a table partitioned by pickup day.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripflow.functions.columns import calendar_date, row_hash
+from tripflow.operators.relational import sized_broadcast
 from tripflow.schemas import schema
 from tripflow.sinks.writers import keep_readable, table_exists, write_append
-from tripflow.sources.files import monthly_file_names, months_between
+from tripflow.sources.files import monthly_file_names, months_between, read_csv_typed
 
 log = logging.getLogger(__name__)
 
@@ -101,13 +103,14 @@ def load_month(trips: DataFrame, service: str, month: str, target: str) -> None:
 def first_file_rows(tagged: DataFrame, file_order_col: str = "_file_month") -> DataFrame:
     """Rows from the earliest file holding each ``unique_row_id`` (all of that file's repeats).
 
-    The earliest file per id is an aggregate (combined map-side, so a hash
-    repeated millions of times costs one row per task), joined back on the id.
-    All rows of one id meet in one task of that join.
+    Only ids that occur in several files need comparing. They are few, so their
+    list is broadcast and the rows stay where they are; a long list is joined by
+    id. An id repeated millions of times is combined map-side either way.
     """
-    first = tagged.groupBy("unique_row_id").agg(F.min(file_order_col).alias("_first_month"))
-    return (tagged.join(first, "unique_row_id", "inner")
-            .filter(F.col(file_order_col) == F.col("_first_month"))
+    months = tagged.groupBy("unique_row_id").agg(F.min(file_order_col).alias("_first_month"), F.max(file_order_col).alias("_last_month"))
+    repeated = months.filter(F.col("_first_month") < F.col("_last_month")).drop("_last_month")
+    return (tagged.join(sized_broadcast(repeated), "unique_row_id", "left")
+            .filter(F.col("_first_month").isNull() | (F.col(file_order_col) == F.col("_first_month")))
             .drop("_first_month"))
 
 
@@ -131,6 +134,33 @@ def backfill(trips: DataFrame, service: str, start_month: str, end_month: str, t
     insert_new_rows(kept, target, service)
 
 
+# ---------------------------------------------------------------- warehouse loads from the CSV files themselves
+
+_AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount"]
+
+# Declared types of the warehouse's green table, in the order of the files' columns: codes stay text, money is exact.
+GREEN_WAREHOUSE_SCHEMA = schema(
+    "VendorID string, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, store_and_fwd_flag string, "
+    "RatecodeID string, PULocationID string, DOLocationID string, passenger_count bigint, trip_distance decimal(38,9), "
+    + "".join(f"{c} decimal(38,9), " for c in _AMOUNTS) + "payment_type bigint, trip_type string, congestion_surcharge decimal(38,9)")
+
+
+def load_csv_files(spark: SparkSession, files: Sequence[str], target: str, schema: StructType = GREEN_WAREHOUSE_SCHEMA,
+                   service: str = "green") -> None:
+    """Load monthly CSV files into a table partitioned by pickup day, with the same result as one after the other.
+
+    Files are named ``{service}_tripdata_{yyyy-MM}.csv``; fields beyond the
+    schema are ignored, and a value that does not fit its type fails the load.
+    Rows get a binary hash of vendor, times and zones. A row is inserted unless
+    an earlier file, or the table, holds its hash, so loading again adds nothing.
+    """
+    rows = read_csv_typed(spark, files, schema, ignore_extra=True, file_name="filename").withColumn(
+        "filename", F.regexp_extract("filename", rf"{service}_tripdata_\d{{4}}-\d{{2}}\.csv", 0))
+    key = row_hash(["VendorID", f"{TIME_PREFIX[service]}_pickup_datetime", f"{TIME_PREFIX[service]}_dropoff_datetime",
+                    "PULocationID", "DOLocationID"], binary=True)
+    insert_new_rows(first_file_rows(rows.select(key.alias("unique_row_id"), "*"), "filename"), target, service)
+
+
 def loaded_columns(service: str) -> list[str]:
     return ["unique_row_id", "filename", *[f.name for f in SCHEMAS[service].fields]]
 

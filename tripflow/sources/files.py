@@ -34,19 +34,21 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], infer: bool = True)
 
 
 def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: StructType,
-                   ignore_extra: bool = False) -> DataFrame:
+                   ignore_extra: bool = False, file_name: str | None = None) -> DataFrame:
     """Headered CSV mapped by position onto declared types.
 
     A value that does not fit its type fails the read. With ``ignore_extra``
     trailing fields beyond the schema are dropped: the file is read as text
     and each declared column is cast strictly, so bad values still fail.
+    ``file_name`` then names a column for the path each row was read from.
     """
     if not ignore_extra:
         return spark.read.schema(schema).csv(path, header=True, mode="FAILFAST")
     raw = spark.read.csv(path, header=True, inferSchema=False)
     cols = raw.columns[: len(schema.fields)]
-    return raw.select(*[F.col(c).cast(f.dataType).alias(f.name)
-                        for c, f in zip(cols, schema.fields)])
+    source = [F.col("_metadata.file_path").alias(file_name)] if file_name else []
+    return raw.select(*source, *[F.col(c).cast(f.dataType).alias(f.name)
+                                 for c, f in zip(cols, schema.fields)])
 
 
 def read_parquet_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
