@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tripflow.jobs import streams as job
 from tripflow.session import work_dir
+from tripflow.sinks import batches
 from tripflow.sources.topics import TOPIC_SCHEMA, read_topic
 from tripflow.streaming import messages as msg
 from tripflow.streaming import sinks
@@ -26,6 +27,7 @@ CASES = [
     (job.hourly_tip_totals, job.HOURLY_TIP_TOTALS_SQL),
     (job.sliding_zone_revenue, job.SLIDING_ZONE_REVENUE_SQL),
     (job.session_zone_counts, job.SESSION_ZONE_COUNTS_SQL),
+    (job.zone_surge_windows, job.ZONE_SURGE_WINDOWS_SQL),
     (job.running_ride_counts, job.RUNNING_RIDE_COUNTS_SQL),
     (job.window_summary, job.WINDOW_SUMMARY_SQL),
     (job.busiest_zone_windows, job.BUSIEST_ZONE_WINDOWS_SQL),
@@ -39,7 +41,7 @@ def test_matches_sql_statement(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:10], ids=[c[0].__name__ for c in CASES[:10]])
+@pytest.mark.parametrize("fn,sql", CASES[:11], ids=[c[0].__name__ for c in CASES[:11]])
 def test_matches_sql_statement_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
 
@@ -169,3 +171,41 @@ def test_pass_through_restart_neither_loses_nor_repeats(spark, sf0001):
     got = again.select("PULocationID", "pickup_datetime")
     want = expected.select(F.col("pu_location_id").alias("PULocationID"), F.col("event_time").alias("pickup_datetime"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _events(spark, *rows):
+    return spark.createDataFrame([(zone, dt.datetime(2025, 10, day, hour, minute, tzinfo=dt.timezone.utc)) for zone, day, hour, minute in rows],
+                                 "pu_location_id int, event_time timestamp")
+
+
+@pytest.mark.parametrize("crash", ["before the write", "half-way", "after the write"])
+def test_replayed_session_batch_loses_and_doubles_nothing(spark, crash):
+    # Made-up pickups; the second batch joins two sessions over midnight in both zones, and leaves a day without any.
+    target, gap = work_dir(spark, "test_crash"), "5 minutes"
+    first = _events(spark, (2, 1, 23, 50), (3, 1, 23, 50), (2, 2, 0, 0), (3, 2, 0, 0), (2, 5, 1, 0))
+    second = _events(spark, (2, 1, 23, 55), (3, 1, 23, 55), (3, 7, 1, 0))
+    sinks.merge_session_batch(first, "a", target, gap)
+    days = batches.store_plan(spark, target, "b", lambda: sinks.plan_sessions(sinks.new_sessions(second, target, gap), target, gap))
+    if crash == "half-way":
+        sinks.overwrite_partitions(batches.planned_rows(spark, target).filter(F.col(sinks.WINDOW_DAY) == days[0]), target, sinks.WINDOW_DAY, days[:1])
+    elif crash == "after the write":
+        sinks.overwrite_partitions(batches.planned_rows(spark, target), target, sinks.WINDOW_DAY, days)
+    for _ in range(2):
+        sinks.merge_session_batch(second, "b", target, gap)
+        got, expected = sinks.read_sessions(spark, target), win.session_counts(first.unionByName(second))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_surges_in_many_batches_equal_one(spark, sf001):
+    topic = spark.read.parquet(f"{sf001}/ride_messages.parquet")
+    base = work_dir(spark, "test_surge_topic")
+    late = F.col("msg_offset") % 5 == 0  # a fifth of the messages comes after all others
+    for part, rows in enumerate([topic.filter(~late), topic.filter(late)]):
+        rows.coalesce(1).write.parquet(f"{base}/part={part}")
+    stream = msg.valid_messages(read_topic(spark, base, stream=True, max_files_per_trigger=1))
+    out = work_dir(spark, "test_surges")
+    sinks.start_surges(stream, f"{out}/quarters", f"{out}/surges", f"{out}/checkpoint", available_now=True)
+    got = spark.read.parquet(f"{out}/surges").select(job.SURGE_COLUMNS)
+    expected = win.surges(win.quarter_counts(msg.valid_messages(topic)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) and got.count() > 0
+    assert not win.surges(win.quarter_counts(msg.valid_messages(topic.filter(~late)))).exceptAll(expected).isEmpty()
