@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,39 @@ def test_nearest_chunks_blocks_of_questions(spark, sf001, monkeypatch):
     blocked = sorted(map(tuple, rt.nearest_chunks(questions, chunks, 3).collect()))
     assert [r[:3] for r in whole] == [r[:3] for r in blocked]
     assert all(abs(a[3] - b[3]) < 1e-12 for a, b in zip(whole, blocked))
+
+
+def test_load_resumes_without_asking_twice(spark, tmp_path):
+    """A made-up API of 70 pages; page 66 fails until the flag file exists."""
+    from tripflow.sources.paged import PagesMissing, request_with, resume_pages
+    flag, asked = tmp_path / "works", tmp_path / "asked"
+    asked.mkdir()
+
+    def fetch(page: int) -> str:
+        (asked / f"{page}-{uuid.uuid4().hex}").touch()
+        if page == 66 and not flag.exists():
+            raise OSError("no answer")
+        return "[]" if page > 70 else '[{"Total_Amt": 1.5}]'
+
+    with pytest.raises(PagesMissing):
+        resume_pages(spark, request_with(fetch), str(tmp_path / "store"), tries=2)
+    flag.touch()
+    for _ in range(2):
+        rows = resume_pages(spark, request_with(fetch), str(tmp_path / "store"), tries=2).collect()
+    made = [int(p.name.split("-")[0]) for p in asked.iterdir()]
+    assert made.count(66) == 3 and all(made.count(page) == 1 for page in range(1, 129) if page != 66)
+    assert len(rows) == len(made) and {r.page for r in rows if r.body != "[]"} == set(range(1, 71))
+
+
+def test_numbers_stay_as_written(spark):
+    # Made-up feed: numbers in several spellings, a text that looks like JSON, escapes, and nested values.
+    body = (r'{"products": [{"id": 1, "price": 2.50, "brand": "a \"1.50, 2\" \\"}, {"id":2,"price":12345678.50, "brand": {"n": [1.0,-2]}},'
+            r' {"id": 3, "price": 1.5e3, "brand": "7-up"}, {"id": 4, "price": -0.10, "brand": true}], "total": 4}')
+    feeds = spark.createDataFrame([(9, body)], "feed_id bigint, body string")
+    rows = fd.project_fields(fd.products(feeds)).orderBy("product_id").collect()
+    assert [r.price for r in rows] == ["2.50", "12345678.50", "1.5e3", "-0.10"]
+    assert [r.brand for r in rows] == ['a "1.50, 2" \\', '{"n":[1.0,-2]}', "7-up", "true"]
+    prices = fd.avg_price_by_brand(spark.createDataFrame([("a", "1.5e3"), ("a", "12345678.5")], "brand string, price string"))
+    assert prices.first().avg_price == 6173589.25
+    with pytest.raises(Exception, match="(?i)malformed"):
+        fd.products(feeds.withColumn("body", F.lit('{"products": [{"id": 1'))).collect()

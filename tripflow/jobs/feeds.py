@@ -14,6 +14,7 @@ from tripflow.schemas import schema
 from tripflow.session import work_dir
 from tripflow.sinks.writers import materialize, write_json, write_replace
 from tripflow.sources.files import load_table
+from tripflow.sources.paged import Request, resume_pages
 
 PRODUCT_FIELDS = ("brand", "price")
 PAYMENT_LABEL = "Credit"
@@ -48,6 +49,16 @@ def paged_rides_load(spark: SparkSession, root: str) -> DataFrame:
     return rides_table(spark, root)
 
 
+def load_rides(spark: SparkSession, request: Request, store: str, target: str) -> DataFrame:
+    """Load the rides from the API itself: receive the pages still missing in ``store``, then replace the rides at ``target``.
+
+    Returns a report per page. After a failed run, calling it again goes on where that one stopped.
+    """
+    requests = resume_pages(spark, request, store)
+    write_replace(fd.flatten_rides(requests.filter("body is not null")), target)
+    return fd.page_report(requests, spark.read.parquet(target))
+
+
 def paged_rides_date_range(spark: SparkSession, root: str) -> DataFrame:
     """First and last UTC pickup date of the loaded rides."""
     return fd.rides_date_range(rides_table(spark, root))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -36,10 +36,32 @@ RIDE_FIELDS = [
 _TIME_FIELDS = {"Trip_Pickup_DateTime", "Trip_Dropoff_DateTime"}
 
 
+# The parts of a JSON text: strings, numbers, and what stands between them.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,\]}]|$)"
+# Begins a string that was a number; a private character, so it is in no feed.
+_MARK = "\ue000"
+
+
+def numbers_as_text(body: Column) -> Column:
+    """A JSON text whose numbers are marked strings, since the parser would write numbers anew (2.50 as 2.5)."""
+    parts = F.regexp_extract_all(body, F.lit(rf'{_STRING}|{_NUMBER}|[^"0-9-]++|[\s\S]'), F.lit(0))
+    return F.array_join(F.transform(parts, lambda part: F.when(part.rlike(f"^{_NUMBER}"), F.concat(F.lit(f'"{_MARK}'), part, F.lit('"')))
+                                    .otherwise(part)), "")
+
+
 def products(feeds: DataFrame) -> DataFrame:
-    """One row per product object: ``feed_id``, ``product`` (a map of field to JSON text)."""
-    parsed = feeds.select("feed_id", F.from_json("body", _PRODUCTS).alias("doc"))
-    return parsed.select("feed_id", F.explode("doc.products").alias("product"))
+    """One row per product object: ``feed_id``, ``product`` (a map of field to JSON text, numbers as written).
+
+    A body that is no JSON fails the job, so that no product is lost unnoticed.
+    """
+    parsed = feeds.select("feed_id", F.from_json(numbers_as_text(F.col("body")), _PRODUCTS, {"mode": "FAILFAST"}).alias("doc"))
+
+    def written(value: Column) -> Column:
+        return F.replace(F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1"), F.lit(_MARK), F.lit(""))
+
+    return parsed.select("feed_id", F.explode("doc.products").alias("product")).withColumn(
+        "product", F.transform_values("product", lambda _, value: written(value)))
 
 
 def project_fields(items: DataFrame, fields: Sequence[str] = DEFAULT_PRODUCT_FIELDS,
@@ -57,7 +79,7 @@ def avg_price_by_brand(projection: DataFrame, scale: int = 2) -> DataFrame:
     Prices that are not decimal numbers ('N/A', NULL, other text) are left
     out; a brand whose prices are all left out averages to NULL.
     """
-    numeric = F.when(F.col("price").rlike(r"^\s*-?\d+(\.\d+)?\s*$"),
+    numeric = F.when(F.col("price").rlike(r"^\s*-?\d+(\.\d+)?([eE][+-]?\d+)?\s*$"),
                      F.trim(F.col("price")).cast("decimal(24,8)"))
     return (projection.groupBy("brand").agg(F.avg(numeric).alias("_avg"))
             .select("brand", F.round(F.col("_avg"), scale).cast("double").alias("avg_price"))
@@ -91,6 +113,15 @@ def drop_all_null_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.drop(*[c for c, n in counts.items() if n == 0])
 
 
+def page_report(requests: DataFrame, rides: DataFrame) -> DataFrame:
+    """Per page before the first empty one: requests made for it, its rides and their total amount."""
+    taken = take_pages_until_empty(requests.filter(F.col("body").isNotNull())).select("page")
+    made = requests.groupBy("page").agg(F.count(F.lit(1)).alias("requests"))
+    found = rides.groupBy("page").agg(F.count(F.lit(1)).alias("records"), F.sum("total_amt").alias("total_amt"))
+    return taken.join(made, "page").join(found, "page", "left").select(
+        "page", "requests", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), "total_amt")
+
+
 def rides_date_range(rides: DataFrame) -> DataFrame:
     """First and last UTC pickup dates."""
     day = date_in_zone("trip_pickup_date_time", "UTC")
