@@ -7,10 +7,11 @@ the similarity of a candidate pair. Pairs that may reach the threshold are
 then confirmed on the sets themselves.
 
 Members of a band are compared inside one task, in blocks of bounded size, and
-each member hands on only its most similar partners, so a large group of copies
-gives as many links as members, not as pairs. A pair left out this way either
-ends up in one component, or is looked at again in the next round, until no
-untested candidate pair lies between two components.
+no task hands on pairs: a first pass over a few bands links each document with
+its most similar partner only, which joins most of a group of copies. A second
+pass over all bands takes the candidates that still lie in two components,
+compares their full sets where they meet, and hands on the links that join two
+components. So the rows handed on grow with a group's members.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import texts, whole_groups
@@ -37,7 +38,9 @@ HASHES = 384  # the first of them make the bands, all of them the estimate
 BITS = 4  # kept of each minimum
 # Estimates that miss a similarity of 0.8 by more than this are over four standard deviations off.
 MARGIN = 0.09
-BLOCK_ROWS = 4096
+FIRST_BANDS = 8  # looked at in the first pass
+# Members of a band that one block holds, and shingles of their sets.
+BLOCK_ROWS, BLOCK_SHINGLES = 4096, 1 << 20
 GROUP_ROWS = 1024
 
 _RANDOM = np.random.default_rng(20_240_229)
@@ -101,38 +104,94 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (agree - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
-def _best_partners(width: int, similarity_pct: int):
-    """Links each row to the most similar rows before it in its group, ``width`` at most."""
+def _candidates(table: pa.Table, similarity_pct: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows in one bucket and two components that may be similar enough, with their estimates.
+
+    They come by distance between the rows, so no row is the later one of two pairs at once.
+    """
+    group, label, size = (table[c].to_numpy() for c in ("bucket", "label", "n_shingles"))
+    packed = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint64).reshape(len(group), -1)
+    rows, gap = np.arange(len(group)), 0
+    while len(rows):
+        gap += 1
+        rows = rows[rows + gap < len(group)]
+        rows = rows[group[rows] == group[rows + gap]]
+        later = rows + gap
+        near = (label[rows] != label[later]) & (
+            np.minimum(size[rows], size[later]) * 100 >= similarity_pct * np.maximum(size[rows], size[later]))
+        x, y = rows[near], later[near]
+        score = similarity(packed[x], packed[y])
+        likely = score >= similarity_pct / 100 - MARGIN
+        yield x[likely], y[likely], score[likely]
+
+
+def _best_partner(similarity_pct: int):
+    """Links each row to the most similar row before it in its bucket."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", GROUP_ROWS):
-            group, ids, label, size = (table[c].to_numpy() for c in ("bucket", "doc_id", "label", "n_shingles"))
-            packed = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
-            best = np.full((len(ids), width), -1.0)
-            partner = np.zeros((len(ids), width), dtype=np.int64)
-            rows, gap = np.arange(len(ids)), 0
-            while len(rows):
-                gap += 1
-                rows = rows[rows + gap < len(ids)]
-                rows = rows[group[rows] == group[rows + gap]]
-                later = rows + gap
-                near = (label[rows] != label[later]) & (
-                    np.minimum(size[rows], size[later]) * 100 >= similarity_pct * np.maximum(size[rows], size[later]))
-                x, y = rows[near], later[near]
-                score = similarity(packed[x], packed[y])
-                slot = best[y].argmin(axis=1)
-                better = (score >= similarity_pct / 100 - MARGIN) & (score > best[y, slot])
-                x, y, slot = x[better], y[better], slot[better]
-                best[y, slot], partner[y, slot] = score[better], ids[x]
-            found, column = np.nonzero(best >= 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(ids[found], partner[found, column])),
-                 pa.array(np.maximum(ids[found], partner[found, column])),
-                 pa.array((best[found] >= 0).all(axis=1))], ["a", "b", "full"])
+            ids = table["doc_id"].to_numpy()
+            best, partner = np.full(len(ids), -1.0), np.zeros(len(ids), dtype=np.int64)
+            for x, y, score in _candidates(table, similarity_pct):
+                better = score > best[y]
+                best[y[better]], partner[y[better]] = score[better], ids[x[better]]
+            found = best >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(partner[found]), pa.array(ids[found])], ["a", "b"])
 
     return link
 
 
+def _undecided(similarity_pct: int):
+    """The rows that may be similar enough to a row of another component in their bucket."""
+
+    def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket", GROUP_ROWS):
+            found = np.zeros(len(table), dtype=bool)
+            for x, y, _ in _candidates(table, similarity_pct):
+                found[x] = found[y] = True
+            yield from table.select(["bucket", "doc_id", "label"]).filter(pa.array(found)).to_batches()
+
+    return undecided
+
+
+def joining_links(ids: np.ndarray, label: np.ndarray, sets: pa.ListArray, similarity_pct: int) -> list[tuple[int, int]]:
+    """Links between rows whose sets are similar enough, as many as it takes to join their components."""
+    _, label, members = np.unique(label, return_inverse=True, return_counts=True)
+    order = np.argsort(members[label], kind="stable")  # so that rows of the largest component meet only the others
+    ids, label, sets = ids[order], label[order], sets.take(pa.array(order))
+    size = sets.value_lengths().to_numpy()
+    start = np.cumsum(size) - size
+    shingles, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    mark, links = np.zeros(len(shingles), dtype=np.uint8), []
+    for row in range(len(ids) - 1):
+        rest = slice(row + 1, None)
+        if (label[rest] == label[row]).all():
+            continue
+        own = codes[start[row]:start[row] + size[row]]
+        mark[own] = 1
+        common = np.add.reduceat(mark[codes[start[row + 1]:]], start[rest] - start[row + 1], dtype=np.int64)
+        mark[own] = 0
+        for other in row + 1 + np.flatnonzero(common * 100 >= similarity_pct * (size[row] + size[rest] - common)):
+            if label[other] != label[row]:
+                links.append((int(ids[row]), int(ids[other])))
+                label[label == label[row]] = label[other]
+    return links
+
+
+def _joined(similarity_pct: int):
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket", GROUP_ROWS):
+            group, ids, label = (table[c].to_numpy() for c in ("bucket", "doc_id", "label"))
+            sets = table["shingles"].combine_chunks()
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            links = [link for start, end in zip(cuts[:-1], cuts[1:]) for link in
+                     joining_links(ids[start:end], label[start:end], sets.slice(start, end - start), similarity_pct)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return join
+
+
 def _sets_of(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The shingle sets of the documents whose ids are in ``wanted``, and of few others."""
     ids = bitmap(wanted, "doc_id")
@@ -160,18 +219,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFr
 
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
-    """Who shares a band with others; large buckets are dealt over pairs of blocks."""
-    banded = representatives.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("doc_id").alias("low"),
-                                        F.max("doc_id").alias("high")).filter("low < high")
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
+    """Who shares a band with others; large buckets are dealt over pairs of blocks.
+
+    Of the bands that hold the same documents only the first counts; ``place`` is its number.
+    """
+    banded = representatives.select("doc_id", "n_shingles", F.posexplode("bands").alias("place", "band"))
+    shared = banded.groupBy("band").agg(
+        F.min("place").alias("place"), F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+        F.sum(F.xxhash64("doc_id", F.lit(1)).cast("decimal(38,0)")).alias("sum")).filter("low < high")
+    shared = shared.groupBy("members", "shingles", "low", "high", "who", "sum").agg(
+        F.min(F.struct("place", "band")).alias("first"))
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return banded.join(shared.select("band", blocks.alias("blocks")), "band").withColumn("own", own).select(
-        "doc_id", "band", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "doc_id", F.when((F.col("own") == 0) & (F.col("other") == 0), F.col("band")).otherwise(
+    return banded.select("doc_id", "band").join(shared.select("first.*", blocks.alias("blocks")), "band").withColumn(
+        "own", own).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).filter(
+        "blocks = 1 or own <> other").select(
+        "doc_id", "place", F.when(F.col("blocks") == 1, F.col("band")).otherwise(
             F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))).alias("bucket"))
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    return members.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity_pct: int = SIMILARITY) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -197,40 +268,28 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
     sets = materialize(_sets_of(documents, buckets.select("doc_id"), words), work_dir(spark, "shingle_sets"))
     signatures = representatives.select("doc_id", "n_shingles", "signature")
 
-    tested = links = labels = None
-    width = 1
-    while True:
-        members = buckets.join(signatures, "doc_id")
-        label: Column = F.col("doc_id")
-        if labels is not None:
-            members = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            label = F.coalesce("component", "doc_id")
-            members = members.withColumn("label", label)
-            mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-            members = members.join(mixed.filter("low < high").select("bucket"), "bucket")
-        members = members.select("bucket", "doc_id", label.alias("label"), "n_shingles", "signature")
-        partners = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(
-            _best_partners(width, similarity_pct),
-            "a bigint, b bigint, full boolean")
-        pairs = materialize(partners.groupBy("a", "b").agg(F.max("full").alias("full")), work_dir(spark, "pairs"))
-        new = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        state = pairs.agg(F.max("full").alias("full")).first()
-        if not new.isEmpty():
-            found = materialize(_confirmed(new.select("a", "b"), sets, similarity_pct), work_dir(spark, "links"))
-            tested = new.select("a", "b") if tested is None else tested.unionByName(new.select("a", "b"))
-            if not found.isEmpty():
-                links = found if links is None else links.unionByName(found)
-                labels = components(links)
-        if not state.full:  # every candidate pair between components was listed, and is tested now
-            break
-        width *= 16
+    members = buckets.join(signatures, "doc_id").select("*", F.col("doc_id").alias("label"))
+    pairs = _dealt(members.filter(F.col("place") < FIRST_BANDS)).mapInArrow(
+        _best_partner(similarity_pct), "a bigint, b bigint").distinct()
+    links = materialize(_confirmed(pairs, sets, similarity_pct), work_dir(spark, "links"))
+    labels = components(links)
+
+    members = members.drop("label").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "label", F.coalesce("component", "doc_id"))
+    mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    undecided = materialize(_dealt(members.join(mixed.select("bucket"), "bucket").select(
+        "bucket", "doc_id", "label", "n_shingles", "signature")).mapInArrow(
+        _undecided(similarity_pct), "bucket bigint, doc_id bigint, label bigint"), work_dir(spark, "undecided"))
+    joined = materialize(_dealt(undecided.join(sets, "doc_id").select("bucket", "doc_id", "label", "shingles")).mapInArrow(
+        _joined(similarity_pct), "a bigint, b bigint"), work_dir(spark, "joining_links"))
+    if not joined.isEmpty():
+        labels = components(links.unionByName(joined))
 
     placed = sketches.select("doc_id", "n_shingles", "set_key").join(
         equal.drop("n_shingles"), "set_key", "left").withColumn(
         "node", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")))
-    if labels is not None:
-        placed = placed.join(labels, "node", "left")
-    component = F.coalesce("component", "node") if labels is not None else F.col("node")
+    placed = placed.join(labels, "node", "left")
+    component = F.coalesce("component", "node")
     return placed.select("doc_id", "n_shingles", component.alias("component_id"),
                          (F.col("doc_id") == component).alias("kept"))
 
