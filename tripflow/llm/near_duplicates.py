@@ -283,7 +283,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
     joined = materialize(_dealt(undecided.join(sets, "doc_id").select("bucket", "doc_id", "label", "shingles")).mapInArrow(
         _joined(similarity_pct), "a bigint, b bigint"), work_dir(spark, "joining_links"))
     if not joined.isEmpty():
-        labels = components(links.unionByName(joined))
+        labels = components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(joined))
 
     placed = sketches.select("doc_id", "n_shingles", "set_key").join(
         equal.drop("n_shingles"), "set_key", "left").withColumn(
