@@ -22,6 +22,7 @@ CASES = [
     (job.late_trip_recovery, job.LATE_TRIP_RECOVERY_SQL),
     (job.warehouse_reconciliation, job.WAREHOUSE_RECONCILIATION_SQL),
     (job.zone_pair_travel_times, job.ZONE_PAIR_TRAVEL_TIMES_SQL),
+    (job.peak_trips_under_way, job.PEAK_TRIPS_UNDER_WAY_SQL),
 ]
 
 
@@ -32,6 +33,30 @@ def test_matches_sql_statement(spark, request, which, fn, sql):
     assert_same_rows(fn(spark, root), root, sql)
 
 
+def test_restatements_equal_facts_built_anew(spark, sf0001):
+    """The fact of each of six file months, built by itself, against the changes worked out at once."""
+    files = [dt.date(2019, m, 1) for m in range(1, 7)]
+    staged = job._with_file_month(spark, sf0001).filter(F.col("file_month") <= files[-1])
+    # Made-up corrections: every third trip comes again in a later file, with an earlier dropoff and another amount.
+    again = staged.filter(F.pmod(F.xxhash64("pickup_datetime"), F.lit(3)) == 0).withColumns({
+        "file_month": F.add_months("file_month", 2), "total_amount": (F.col("total_amount") + 1).cast(staged.schema["total_amount"].dataType),
+        "dropoff_datetime": F.col("pickup_datetime")}).filter(F.col("file_month") <= files[-1])
+    staged = staged.unionByName(again).cache()
+    want, last = set(), {}
+    for file in files:
+        fact = wh.trips_enriched(staged.filter(F.col("file_month") <= file).drop("file_month"), load_table(spark, sf0001, "payment_type_lookup"))
+        figures = {(r.service_type, r.month.date() if isinstance(r.month, dt.datetime) else r.month): (r.n, r.revenue) for r in fact.groupBy(
+            "service_type", F.to_date(F.trunc("pickup_datetime", "month")).alias("month")).agg(
+            F.count("*").alias("n"), F.sum("total_amount").alias("revenue")).collect()}
+        for key, (n, revenue) in figures.items():
+            before = last.get(key, (0, 0))
+            if key[1] < file and before != (n, revenue):
+                want.add((file, *key, before[0], n, before[1], revenue))
+        last = figures
+    found = up.restatements(staged).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 5
+
+
 def test_recovered_fact_is_the_full_one(spark, sf0001):
     target = work_dir(spark, "test_recovered")
     job.monthly_runs(spark, sf0001, target)

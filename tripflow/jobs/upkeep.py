@@ -70,8 +70,28 @@ def zone_pair_travel_times(spark: SparkSession, root: str) -> DataFrame:
     return up.zone_pair_travel_times(job.fact(spark, root))
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How the monthly files of 2019 and 2020 change months already reported, as they arrive."""
+    return up.restatements(_with_file_month(spark, root).filter(F.col(up.FILE_MONTH).between("2019-01-01", "2020-12-01")))
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """How many taxis of each service were occupied at once at the busiest moment of each day."""
+    return up.peak_trips_under_way(materialize(up.occupancy_changes(job.fact(spark, root)), work_dir(spark, "occupancy")))
+
+
 # ---------------------------------------------------------------- the same questions as SQL (DuckDB)
 
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH t AS (SELECT service_type, pickup_datetime AS p, dropoff_datetime AS d FROM ({job.FACT_SQL}) WHERE dropoff_datetime > pickup_datetime),
+days AS (SELECT service_type, CAST(p AS DATE) AS trip_date, COUNT(*) AS trips FROM t GROUP BY 1, 2),
+moments AS (SELECT service_type, p AS moment FROM t UNION SELECT service_type, CAST(trip_date AS TIMESTAMP) FROM days),
+busy AS (SELECT m.service_type, m.moment, COUNT(*) AS n FROM moments m JOIN t
+         ON t.service_type = m.service_type AND t.p <= m.moment AND t.d > m.moment GROUP BY 1, 2)
+SELECT days.service_type, trip_date, trips, MAX(n) AS peak_trips, arg_min(moment, (-n, moment)) AS peak_at
+FROM days JOIN busy ON days.service_type = busy.service_type AND trip_date = CAST(moment AS DATE) GROUP BY 1, 2, 3
+"""
+
 ZONE_PAIR_TRAVEL_TIMES_SQL = f"""
 SELECT pickup_zone, dropoff_zone, COUNT(*) AS trips, quantile_cont(CAST(trip_duration_minutes AS DOUBLE), 0.5) AS median_minutes,
        quantile_cont(CAST(trip_duration_minutes AS DOUBLE), 0.9) AS p90_minutes

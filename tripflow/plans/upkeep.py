@@ -1,4 +1,5 @@
-"""Keeping the trip fact whole: trips that monthly runs skip, an account of every raw row, and travel times."""
+"""Keeping the trip fact whole: trips that monthly runs skip, figures that late files change, an account of every
+raw row; and what the fact tells about travel times and busy taxis."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ from pyspark.sql.window import Window
 
 from tripflow.functions.columns import month_start, to_decimal
 from tripflow.operators.relational import sized_broadcast
-from tripflow.plans.warehouse import TRIP_KEY
+from tripflow.plans.warehouse import TRIP_KEY, UNIONED, kept_order
 
 FILE_MONTH = "file_month"
 
@@ -51,6 +52,39 @@ def loaded_in_time(trips: DataFrame) -> DataFrame:
             .drop("arrival_month", "high_water", FILE_MONTH))
 
 
+# ---------------------------------------------------------------- restated months
+
+def restatements(trips: DataFrame) -> DataFrame:
+    """How each monthly file changes the trips and revenue of earlier months.
+
+    ``trips`` are staged rows of both services with their file month. A file can
+    add trips, and it can replace the row that the fact keeps of a trip. Each
+    trip is first reduced to its best row in each file, so that one repeated
+    without end costs one row a file; the row kept so far is then a running
+    minimum over the files, and all versions of the fact are worked out at once.
+    """
+    row = F.struct(*[part for c in kept_order(UNIONED) for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    so_far = Window.partitionBy(*TRIP_KEY).orderBy(FILE_MONTH)
+    amount = F.coalesce("kept.total_amount", F.lit(0))
+    versions = trips.groupBy(*TRIP_KEY, FILE_MONTH).agg(F.min(row).alias("row")).withColumn("kept", F.min("row").over(so_far))
+    changes = versions.select(
+        FILE_MONTH, "service_type", month_start("pickup_datetime").alias("revenue_month"),
+        F.when(F.row_number().over(so_far) == 1, 1).otherwise(0).alias("trips"),
+        ((amount - F.coalesce(F.lag(amount).over(so_far), F.lit(0))) * 1000).cast("bigint").alias("revenue"))
+    months = changes.groupBy(FILE_MONTH, "service_type", "revenue_month").agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
+    reported = Window.partitionBy("service_type", "revenue_month").orderBy(FILE_MONTH)
+
+    def money(thousandths: Column) -> Column:
+        return (thousandths.cast("decimal(38,0)") / 1000).cast("decimal(38,3)")
+
+    all_trips, all_revenue = F.sum("trips").over(reported), F.sum("revenue").over(reported)
+    return months.select(
+        FILE_MONTH, "service_type", "revenue_month", (all_trips - F.col("trips")).alias("trips_before"), all_trips.alias("trips_after"),
+        money(all_revenue - F.col("revenue")).alias("revenue_before"), money(all_revenue).alias("revenue_after")).filter(
+        (F.col("revenue_month") < F.col(FILE_MONTH)) & (
+            (F.col("trips_before") != F.col("trips_after")) | (F.col("revenue_before") != F.col("revenue_after"))))
+
+
 # ---------------------------------------------------------------- accounting
 
 def _raw_rows(raw: DataFrame, service: str, prefix: str) -> DataFrame:
@@ -121,3 +155,39 @@ def zone_pair_travel_times(fact: DataFrame) -> DataFrame:
     counts = timed.groupBy(*pair, "trip_duration_minutes").agg(F.count(F.lit(1)).alias("trips"))
     return quantiles_from_counts(counts, pair, "trip_duration_minutes", "trips", {"median_minutes": 0.5, "p90_minutes": 0.9}) \
         .withColumnRenamed("n", "trips")
+
+
+# ---------------------------------------------------------------- taxis under way
+
+def occupancy_changes(fact: DataFrame) -> DataFrame:
+    """By how much the number of trips under way changes at each instant, per service, and how many begin.
+
+    Every day with a pickup also has its midnight. Trips that end before or when they begin do not count.
+    """
+    timed = fact.filter(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+
+    def moment(at: Column, change: int, begun: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(begun).alias("begun"))
+
+    pickup = F.col("pickup_datetime")
+    moments = F.array(moment(pickup, 1, 1), moment(F.col("dropoff_datetime"), -1, 0),
+                      moment(F.to_date(pickup).cast(fact.schema["pickup_datetime"].dataType), 0, 0))
+    return timed.select("service_type", F.inline(moments)).groupBy("service_type", "at").agg(
+        F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+
+
+def peak_trips_under_way(changes: DataFrame) -> DataFrame:
+    """The busiest moment of each service and day with pickups, from ``occupancy_changes``.
+
+    Days are first summed up as a whole, which gives the trips that each day
+    takes over from the one before; then every day is counted through by itself.
+    """
+    day = ["service_type", "trip_date"]
+    dated = changes.withColumn("trip_date", F.to_date("at"))
+    earlier = Window.partitionBy("service_type").orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(*day).agg(F.sum("change").alias("net")).select(
+        *day, F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("carried"))
+    under_way = F.col("carried") + F.sum("change").over(Window.partitionBy(*day).orderBy("at"))
+    return dated.join(sized_broadcast(days), day).withColumn("under_way", under_way).groupBy(*day).agg(
+        F.sum("begun").alias("trips"), F.max("under_way").alias("peak_trips"),
+        F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at")).filter("trips > 0")

@@ -192,6 +192,11 @@ def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return g.select(*columns).unionByName(y.select(*columns))
 
 
+def kept_order(columns: Sequence[str]) -> list[str]:
+    """The columns that decide which row of a trip is kept: the smallest values in this order, NULL last."""
+    return ["dropoff_datetime", *[c for c in columns if c not in TRIP_KEY and c != "dropoff_datetime"]]
+
+
 def trips_enriched(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     """One row per (vendor, pickup time, pickup zone, service) with a trip id and payment name.
 
@@ -200,10 +205,7 @@ def trips_enriched(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     described as 'Unknown'.
     """
     added = beyond(unioned, UNIONED)
-    tie_breakers = [c for c in [*UNIONED, *added] if c not in TRIP_KEY and c != "dropoff_datetime"]
-    kept = first_per_key(unioned, TRIP_KEY,
-                         [F.col("dropoff_datetime").asc_nulls_last(),
-                          *[F.col(c).asc_nulls_last() for c in tie_breakers]])
+    kept = first_per_key(unioned, TRIP_KEY, [F.col(c).asc_nulls_last() for c in kept_order([*UNIONED, *added])])
     lookup = payment_types.select(F.col("payment_type").cast("int").alias("_pt"),
                                   F.col("description").alias("_desc"))
     out = (kept.withColumns({"payment_type": fill_default("payment_type", 0).cast("int"),
