@@ -116,7 +116,8 @@ def test_nearest_chunks_blocks_of_questions(spark, sf001, monkeypatch):
     questions = spark.read.parquet(f"{sf001}/questions.parquet")
     chunks = spark.read.parquet(f"{sf001}/doc_chunks.parquet")
     whole = sorted(map(tuple, rt.nearest_chunks(questions, chunks, 3).collect()))
-    monkeypatch.setattr(rt, "QUESTION_BLOCK", 2)
+    monkeypatch.setattr(rt, "QUESTION_BLOCK", 20)
+    monkeypatch.setattr(rt, "CHUNK_SHARD", 100)
     blocked = sorted(map(tuple, rt.nearest_chunks(questions, chunks, 3).collect()))
     assert [r[:3] for r in whole] == [r[:3] for r in blocked]
     assert all(abs(a[3] - b[3]) < 1e-12 for a, b in zip(whole, blocked))

@@ -50,4 +50,4 @@ def test_retrieval_emits_no_pairs(spark, sf001):
     plan = _plan(feeds.context_retrieval(spark, sf001))
     for pairwise in ("CartesianProduct", "BroadcastNestedLoopJoin", "SortMergeJoin"):
         assert pairwise not in plan
-    assert "MapInPandas" in plan
+    assert "FlatMapCoGroupsInPandas" in plan

@@ -1,18 +1,18 @@
 """Retrieval over documentation chunks: embed, find the nearest chunks, build prompts.
 
-Nearest-chunk search is exact. Questions are broadcast (after a bounded size
-check; larger question sets are processed in blocks of that size) and each
-chunk partition scores its chunks against all questions with one matrix
-product, keeping only each question's best ``k`` per partition. A final
-per-question ranking merges those few candidates, so no question-chunk pair
-is ever materialised as a row.
+Nearest-chunk search is exact. Questions are dealt over blocks and chunks over
+shards of bounded size, and every block meets every shard in a task of its own,
+which scores them with one matrix product and keeps only each question's best
+``k``. A final per-question ranking merges those few candidates, so no
+question-chunk pair is ever materialised as a row and no vector passes through
+Spark's driver.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,8 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, FloatType
 from pyspark.sql.window import Window
 
-# Questions broadcast at once; more are scored in blocks of this size.
-QUESTION_BLOCK = 4096
+# Questions and chunks that meet in one task, about.
+QUESTION_BLOCK, CHUNK_SHARD = 2048, 8192
 
 CANDIDATE_SCHEMA = "question_id bigint, chunk_id bigint, score double"
 
@@ -59,65 +59,42 @@ def embed_texts(df: DataFrame, text_col: str, embed: Embedder | None = None,
     return df.withColumn(out_col, run(F.col(text_col)))
 
 
-def _top_k_block(block, k: int):
-    """A mapInPandas function scoring chunk batches against one broadcast block of questions."""
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        qids, qmat = block.value
-        qnorm = np.linalg.norm(qmat, axis=1)
-        best_ids = np.empty((len(qids), 0), dtype=np.int64)
-        best_scores = np.empty((len(qids), 0), dtype=np.float64)
-        for batch in batches:
-            if batch.empty:
-                continue
-            ids = batch["chunk_id"].to_numpy(dtype=np.int64)
-            mat = np.stack([np.asarray(v, dtype=np.float64) for v in batch["embedding"]])
-            with np.errstate(divide="ignore", invalid="ignore"):
-                s = (qmat @ mat.T) / np.outer(qnorm, np.linalg.norm(mat, axis=1))
-            s = np.where(np.isnan(s), -np.inf, s)
-            cand_ids = np.concatenate([best_ids, np.broadcast_to(ids, (len(qids), len(ids)))], axis=1)
-            cand_scores = np.concatenate([best_scores, s], axis=1)
-            # Order each question's candidates by score descending, then chunk id ascending.
-            order = np.lexsort((cand_ids, -cand_scores), axis=1)[:, :k]
-            best_ids = np.take_along_axis(cand_ids, order, axis=1)
-            best_scores = np.take_along_axis(cand_scores, order, axis=1)
-        if best_ids.shape[1]:
-            n = best_ids.shape[1]
-            yield pd.DataFrame({"question_id": np.repeat(qids, n), "chunk_id": best_ids.ravel(),
-                                "score": np.where(np.isinf(best_scores), np.nan, best_scores).ravel()})
+def _best_of_shard(k: int):
+    """Scores one block of questions against one shard of chunks."""
+
+    def score(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
+        if questions.empty or chunks.empty:
+            return pd.DataFrame({"question_id": [], "chunk_id": [], "score": []})
+        chunks = chunks.sort_values("chunk_id")  # so that a stable order by score puts smaller ids first
+        asked, held = (np.stack(side["embedding"].to_numpy()).astype(np.float64) for side in (questions, chunks))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scores = (asked @ held.T) / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1))
+        best = np.argsort(-np.where(np.isnan(scores), -np.inf, scores), axis=1, kind="stable")[:, :k]
+        return pd.DataFrame({"question_id": np.repeat(questions["question_id"].to_numpy(), best.shape[1]),
+                             "chunk_id": chunks["chunk_id"].to_numpy()[best.ravel()],
+                             "score": np.take_along_axis(scores, best, axis=1).ravel()})
 
     return score
 
 
+def _dealt(df: DataFrame, key: str, own: str, parts: int, other: str, others: int) -> DataFrame:
+    """Rows dealt over ``parts`` parts, each row once for every part of the other side."""
+    return df.select(key, "embedding", F.pmod(F.xxhash64(key), F.lit(parts)).alias(own),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
+
+
 def nearest_chunks(questions: DataFrame, chunks: DataFrame, k: int = 3) -> DataFrame:
     """Per question, the ``k`` chunks of highest cosine similarity (ties: smaller chunk id).
 
     Chunks with a NULL embedding take no part. Output: question_id, rank
     (1..k), chunk_id, score.
     """
-    usable = chunks.filter(F.col("embedding").isNotNull()).select("chunk_id", "embedding")
-    spark = chunks.sparkSession
-    blocks: list[DataFrame] = []
-    qrows = questions.select("question_id", "embedding").orderBy("question_id")
-    offset = 0
-    while True:
-        # Driver-side work is bounded by one block of question vectors.
-        block = qrows.offset(offset).limit(QUESTION_BLOCK).collect()
-        if not block:
-            break
-        qids = np.array([r["question_id"] for r in block], dtype=np.int64)
-        qmat = np.stack([np.asarray(r["embedding"], dtype=np.float64) for r in block])
-        # Shipped once per executor, not with every task.
-        shared = spark.sparkContext.broadcast((qids, qmat))
-        blocks.append(usable.mapInPandas(_top_k_block(shared, k), CANDIDATE_SCHEMA))
-        if len(block) < QUESTION_BLOCK:
-            break
-        offset += QUESTION_BLOCK
-    if not blocks:
-        return spark.createDataFrame([], "question_id bigint, rank int, chunk_id bigint, score double")
-    candidates = blocks[0]
-    for b in blocks[1:]:
-        candidates = candidates.unionByName(b)
+    usable = chunks.filter(F.col("embedding").isNotNull())
+    blocks, shards = (max(1, -(-df.count() // size)) for df, size in ((questions, QUESTION_BLOCK), (usable, CHUNK_SHARD)))
+    asked = _dealt(questions, "question_id", "block", blocks, "shard", shards)
+    held = _dealt(usable, "chunk_id", "shard", shards, "block", blocks)
+    candidates = asked.groupBy("block", "shard").cogroup(held.groupBy("block", "shard")).applyInPandas(
+        _best_of_shard(k), CANDIDATE_SCHEMA)
     w = Window.partitionBy("question_id").orderBy(F.col("score").desc_nulls_last(), F.col("chunk_id").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("question_id", F.col("rank").cast("int"), "chunk_id", "score")
