@@ -44,10 +44,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix itself: a row for each whole ``copy`` of a document, and one cut to as many words as a last copy gives."""
     taken = mix_sources(docs).filter("copies > 0 or part > 0").select(
         "doc_id", "copies", "part", F.explode(F.expr("sequence(1, copies + if(part > 0, 1, 0))")).alias("copy"))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"), F.lit(0))
+    words = F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"), F.lit(0))
     cut = F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), "")
-    return docs.join(taken, "doc_id").withColumn(
-        "text", F.when(F.col("copy") > F.col("copies"), cut).otherwise(F.col("text"))).drop("copies", "part")
+    text = F.when(F.col("copy") > F.col("copies"), cut).otherwise(F.col("row.text"))
+    return docs.drop("copy").select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id") == F.col("doc_id")).select(
+        F.col("row").withField("text", text).alias("row"), "copy").select("row.*", "copy")
 
 
 STAGES = [

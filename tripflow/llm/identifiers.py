@@ -170,7 +170,7 @@ def _listed(spans: str) -> Column:
 def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with each identifier in ``text`` replaced by its kind in brackets.
 
-    Where spans overlap, the first one's kind stands for all. Other columns stay.
+    Where spans overlap, the first one's kind stands for all. Null texts and other columns stay, whatever their names.
     """
     spans = find_identifiers(documents).filter(F.size("spans") > 0).select(
         F.col("doc_id").alias("of_doc"), "spans").dropDuplicates(["of_doc"])
@@ -178,14 +178,15 @@ def redact(documents: DataFrame) -> DataFrame:
     state = "struct<at: int, parts: array<string>>"
 
     def add(done: Column, x: Column) -> Column:
-        fresh = F.concat(done.parts, F.array(F.substr("text", done.at + 1, x.start - done.at), F.element_at(names, x.kind + 1)))
+        fresh = F.concat(done.parts, F.array(F.substr("row.text", done.at + 1, x.start - done.at), F.element_at(names, x.kind + 1)))
         return F.struct(F.greatest(done.at, x.end).alias("at"),
                         F.when(x.start >= done.at, fresh).otherwise(done.parts).alias("parts")).cast(state)
 
     clean = F.aggregate("spans", F.struct(F.lit(0), F.array()).cast(state), add, lambda done: F.concat(
-        F.array_join(done.parts, ""), F.substr("text", done.at + 1)))
-    joined = documents.join(spans, F.col("doc_id") == F.col("of_doc"), "left")
-    return joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean)).select(documents.columns)
+        F.array_join(done.parts, ""), F.substr("row.text", done.at + 1)))
+    joined = documents.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("of_doc"), "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(clean)
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_identifiers(spark: SparkSession, root: str) -> DataFrame:
