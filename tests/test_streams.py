@@ -20,6 +20,7 @@ from tripflow.streaming import windows as win
 CASES = [
     (job.ride_message_decode, job.RIDE_MESSAGE_DECODE_SQL),
     (job.ride_message_quarantine, job.RIDE_MESSAGE_QUARANTINE_SQL),
+    (job.watermark_delay_study, job.WATERMARK_DELAY_STUDY_SQL),
     (job.ride_pass_through, job.RIDE_PASS_THROUGH_SQL),
     (job.stream_replay_from_time, job.STREAM_REPLAY_FROM_TIME_SQL),
     (job.tumbling_zone_revenue, job.TUMBLING_ZONE_REVENUE_SQL),
@@ -41,7 +42,7 @@ def test_matches_sql_statement(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:11], ids=[c[0].__name__ for c in CASES[:11]])
+@pytest.mark.parametrize("fn,sql", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
 def test_matches_sql_statement_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
 

@@ -30,6 +30,7 @@ PUBLISH_MONTH = "2019-10"
 REPLAY_FROM = dt.datetime(2025, 10, 20, tzinfo=dt.timezone.utc)
 TOP_K = 3
 SESSION_GAP = "5 minutes"
+WATERMARK_DELAYS = [5, 60, 300, 1800, 3600, 21600, 86400]  # seconds
 
 REVENUE_COLUMNS = ["window_start", "PULocationID", "num_trips", "total_revenue"]
 REVENUE_DDL = "window_start timestamp, PULocationID int, num_trips bigint, total_revenue double"
@@ -87,6 +88,12 @@ def ride_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return msg.quarantined(read_topic(spark, topic_path(root)))
 
 
+def watermark_delay_study(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and revenue that hourly zone windows would lose at watermark delays from five seconds to a day."""
+    rides = msg.decode(read_topic(spark, topic_path(root))).filter("is_valid")
+    return win.losses_by_delay(rides, WATERMARK_DELAYS)
+
+
 def ride_message_publish(spark: SparkSession, root: str) -> DataFrame:
     """October 2019 green and yellow trips published as JSON messages to files standing in for topics."""
     green = load_table(spark, root, "green_trips").filter(F.col("source_file") == f"green_tripdata_{PUBLISH_MONTH}.csv")
@@ -291,6 +298,18 @@ SELECT msg_offset, topic,
 FROM v
 """
 
+WATERMARK_DELAY_STUDY_SQL = f"""
+WITH m AS (SELECT r.*, MAX(event_time) OVER (PARTITION BY r.topic ORDER BY msg_timestamp, msg_offset
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+           FROM ({RIDE_MESSAGE_DECODE_SQL}) r JOIN (SELECT msg_offset, msg_timestamp FROM ride_messages) USING (msg_offset)),
+d AS (SELECT unnest({WATERMARK_DELAYS}) AS delay_seconds),
+l AS (SELECT *, coalesce(date_trunc('hour', event_time) + INTERVAL 1 HOUR <= latest - to_seconds(delay_seconds), FALSE) AS lost FROM m, d)
+SELECT topic, delay_seconds, COUNT(*) AS messages, COUNT(*) FILTER (lost) AS lost_messages,
+       coalesce(SUM(total_amount) FILTER (lost), 0) AS lost_amount,
+       COUNT(DISTINCT (date_trunc('hour', event_time), pu_location_id)) FILTER (lost) AS short_windows
+FROM l GROUP BY 1, 2
+"""
+
 RIDE_MESSAGE_QUARANTINE_SQL = f"""
 SELECT msg_offset, topic, msg_timestamp, value FROM ride_messages
 WHERE msg_offset NOT IN (SELECT msg_offset FROM ({RIDE_MESSAGE_DECODE_SQL}))

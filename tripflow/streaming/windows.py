@@ -149,3 +149,34 @@ def window_summary(windows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("zones"), F.sum("num_trips").cast("bigint").alias("trips"),
         F.round(F.sum(F.col("total_revenue").cast("decimal(38,10)")), 2).cast("double").alias("revenue"))
         .orderBy("window_start"))
+
+
+def losses_by_delay(messages: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """What hourly zone windows lose at each watermark delay, in seconds, per topic.
+
+    A message is lost if its window ends at or before the latest event time of
+    the messages before it, less the delay. The latest event time is carried
+    over from hour to hour of broker time, so no task reads a whole topic.
+    """
+    hour = 3_600_000_000
+    order = ["msg_timestamp", "msg_offset"]
+    timed = messages.select("topic", *order, "pu_location_id", "total_amount", F.unix_micros("event_time").alias("at"),
+                            F.expr(f"unix_micros(msg_timestamp) div {hour}").alias("read_in"))
+    before = Window.partitionBy("topic").orderBy("read_in").rowsBetween(Window.unboundedPreceding, -1)
+    carried = timed.groupBy("topic", "read_in").agg(F.max("at").alias("latest")).select(
+        "topic", "read_in", F.max("latest").over(before).alias("carried"))
+    within = Window.partitionBy("topic", "read_in").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("at") - F.pmod("at", F.lit(hour)) + hour
+    late = timed.join(carried, ["topic", "read_in"]).select(
+        "topic", "pu_location_id", "total_amount", end.alias("end"),
+        (F.greatest("carried", F.max("at").over(within)) - end).alias("late_by"))
+
+    def losses(delay: int) -> Column:
+        lost = F.col("late_by") >= delay * 1_000_000
+        return F.struct(F.lit(delay).cast("long").alias("delay_seconds"), F.count(F.lit(1)).alias("n"),
+                        F.count_if(lost).alias("lost"), F.sum(F.when(lost, F.col("total_amount"))).alias("amount"))
+
+    windows = late.groupBy("topic", "end", "pu_location_id").agg(F.array(*map(losses, delays)).alias("losses"))
+    return windows.select("topic", F.inline("losses")).groupBy("topic", "delay_seconds").agg(
+        F.sum("n").alias("messages"), F.sum("lost").alias("lost_messages"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("lost_amount"), F.count_if(F.col("lost") > 0).alias("short_windows"))
