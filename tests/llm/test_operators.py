@@ -48,6 +48,14 @@ def test_repeated_passages(documents, nothing):
     assert phrases.remove_repeated_passages(nothing).count() == 0
 
 
+def test_documents_that_come_twice_lose_only_strings_of_other_documents(spark):
+    shared, own = LONG[:150], " ".join(WORDS[200:260])
+    rows = [(1, "a " + shared + " b"), (2, own + shared + " c")]
+    out = suffixes.remove_repeated_strings(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in out) == [
+        (1, 0, 0, rows[0][1])] * 2 + [(2, 151, 1, own + "c")] * 2
+
+
 @pytest.mark.parametrize("crowded", [1, 4096])
 def test_repeated_strings(documents, monkeypatch, crowded):
     monkeypatch.setattr(suffixes, "CROWDED", crowded)
