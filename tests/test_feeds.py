@@ -12,6 +12,8 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tripflow.jobs import feeds as job
 from tripflow.plans import feeds as fd
 from tripflow.plans import retrieval as rt
+from tripflow.session import work_dir
+from tripflow.sources.paged import resume_pages
 
 CASES = [
     (job.product_field_projection, job.PRODUCT_FIELD_PROJECTION_SQL),
@@ -157,3 +159,15 @@ def test_numbers_stay_as_written(spark):
     assert prices.first().avg_price == 6173589.25
     with pytest.raises(Exception, match="(?i)malformed"):
         fd.products(feeds.withColumn("body", F.lit('{"products": [{"id": 1'))).collect()
+
+
+def test_many_pages_take_few_waves(spark):
+    """Sixty made-up pages with a first wave of one page: waves grow with what was received."""
+    waves = []
+
+    def request(asked):
+        waves.append(asked.count())
+        return asked.select("page", F.when(F.col("page") <= 60, '[{"vendor_name": "A"}]').otherwise("[]").alias("body"))
+
+    stored = resume_pages(spark, request, work_dir(spark, "test_waves"), wave=1)
+    assert len(waves) <= 20 and {r.page for r in stored.collect()} >= set(range(1, 62))

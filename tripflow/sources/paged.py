@@ -102,7 +102,8 @@ def resume_pages(spark: SparkSession, request: Request, store: str, first_page:
 
     The table has a row for each request: ``page``, ``attempt`` and ``body``,
     NULL if it failed. Only pages without a body are asked for, also by later
-    runs, ``wave`` pages at a time. A page that fails ``tries`` times in one run
+    runs, ``wave`` pages at a time and later a quarter of those received, so that
+    many pages take few waves. A page that fails ``tries`` times in one run
     ends it with ``PagesMissing``. One run at a time may write to a store.
     """
     start, failures = first_page, 0
@@ -125,5 +126,6 @@ def resume_pages(spark: SparkSession, request: Request, store: str, first_page:
             failures += 1
         elif made.filter(_is_empty_body(F.col("body")) & F.col("body").isNotNull()).isEmpty():
             start, failures = start + wave, 0
+            wave = max(wave, (start - first_page) // 4)
         else:
             return spark.read.parquet(store)
