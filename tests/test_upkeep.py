@@ -67,6 +67,14 @@ def test_recovered_fact_is_the_full_one(spark, sf0001):
     assert job.recover_late_trips(spark, sf0001, target).isEmpty()
 
 
+def test_recovery_leaves_stored_trips_where_they_are(spark, sf0001):
+    target = work_dir(spark, "test_appended")
+    job.monthly_runs(spark, sf0001, target)
+    before = set(warehouse.read_fact(spark, target).inputFiles())
+    job.recover_late_trips(spark, sf0001, target)
+    assert before < set(warehouse.read_fact(spark, target).inputFiles())
+
+
 def test_monthly_runs_equal_one_run_after_the_other(spark, sf0001):
     """Three monthly files loaded by the incremental update itself, each with the files before it."""
     months, target = ["2019-01", "2019-02", "2019-03"], work_dir(spark, "test_runs")

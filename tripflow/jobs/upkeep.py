@@ -14,7 +14,7 @@ from tripflow.operators.quality import CheckFailed
 from tripflow.plans import upkeep as up
 from tripflow.plans import warehouse as wh
 from tripflow.session import work_dir
-from tripflow.sinks.writers import materialize, merge_upsert, write_partitioned
+from tripflow.sinks.writers import materialize, write_partitioned
 from tripflow.sources.files import load_table
 
 MISSING = ["trip_id", "service_type", "vendor_id", "pickup_datetime", "pickup_location_id", "total_amount", "arrival_month", "high_water"]
@@ -32,13 +32,18 @@ def monthly_runs(spark: SparkSession, root: str, target: str) -> None:
 
 
 def recover_late_trips(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Add to the fact at ``target`` the trips it lacks; return them with the month they came in and the high water that hid them."""
-    stored = job.read_fact(spark, target).select("trip_id")
-    lacking = materialize(job.fact(spark, root).join(stored, "trip_id", "left_anti"), work_dir(spark, "late_trips"))
-    report = lacking.alias("t").join(up.arrivals(_with_file_month(spark, root)).alias("a"), [
-        F.col(f"t.{key}").eqNullSafe(F.col(f"a.{key}")) for key in wh.TRIP_KEY]).select(
+    """Add to the fact at ``target`` the trips it lacks; return them with the month they came in and the high water that hid them.
+
+    Only trip keys are compared with the stored fact. The few trips that it lacks are then built and appended; no stored trip is moved.
+    """
+    trips, stored = _with_file_month(spark, root), job.read_fact(spark, target).select(*wh.TRIP_KEY)
+    lacking = materialize(up.without_trips(up.arrivals(trips), stored), work_dir(spark, "lacking_trips"))
+    rows = up.with_trips(trips.drop(up.FILE_MONTH), lacking)
+    late = materialize(wh.fact_trips(wh.trips_enriched(rows, load_table(spark, root, "payment_type_lookup")), job.zones(spark, root)),
+                       work_dir(spark, "late_trips"))
+    report = late.alias("t").join(lacking.alias("a"), up.same_trip("t", "a")).select(
         *[f"t.{c}" for c in MISSING[:6]], "arrival_month", "high_water")
-    merge_upsert(wh.with_pickup_month(lacking), target, key=["trip_id"], partition_by=["pickup_month"])
+    write_partitioned(wh.with_pickup_month(late), target, "pickup_month", mode="append")
     return report
 
 

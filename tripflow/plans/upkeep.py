@@ -3,6 +3,9 @@ raw row; and what the fact tells about travel times and busy taxis."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -38,6 +41,21 @@ def arrivals(trips: DataFrame) -> DataFrame:
     return first.join(sized_broadcast(high_waters(trips)), "arrival_month")
 
 
+def same_trip(left: str, right: str) -> Column:
+    """Whether rows of two aliased tables are of one trip; NULL equals NULL."""
+    return reduce(and_, [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in TRIP_KEY])
+
+
+def with_trips(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """The rows whose trip is in ``trips``."""
+    return rows.alias("l").join(sized_broadcast(trips.select(*TRIP_KEY)).alias("r"), same_trip("l", "r"), "left_semi")
+
+
+def without_trips(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """The rows whose trip is not in ``trips``."""
+    return rows.alias("l").join(trips.select(*TRIP_KEY).alias("r"), same_trip("l", "r"), "left_anti")
+
+
 def loaded_in_time(trips: DataFrame) -> DataFrame:
     """The raw rows that monthly incremental runs load, one run for each file month in order, without the month.
 
