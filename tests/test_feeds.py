@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 import uuid
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +174,14 @@ def test_many_pages_take_few_waves(spark):
 
     stored = resume_pages(spark, request, work_dir(spark, "test_waves"), wave=1)
     assert len(waves) <= 20 and {r.page for r in stored.collect()} >= set(range(1, 62))
+
+
+def test_scores_of_a_whole_block_take_little_memory():
+    rng = np.random.default_rng(0)
+    asked, held = (pd.DataFrame({name: np.arange(n), "embedding": list(rng.standard_normal((n, 8)))})
+                   for name, n in (("question_id", rt.QUESTION_BLOCK), ("chunk_id", rt.CHUNK_SHARD)))
+    tracemalloc.start()
+    best = rt._best_of_shard(3)(asked, held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == 3 * rt.QUESTION_BLOCK and best["question_id"].is_monotonic_increasing and peak < 64 << 20

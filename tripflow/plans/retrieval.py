@@ -24,6 +24,8 @@ from pyspark.sql.window import Window
 
 # Questions and chunks that meet in one task, about.
 QUESTION_BLOCK, CHUNK_SHARD = 2048, 8192
+# Questions of a block whose scores are held at a time: some 4 MB for a shard, and a few copies.
+SCORED_AT_ONCE = 64
 
 CANDIDATE_SCHEMA = "question_id bigint, chunk_id bigint, score double"
 
@@ -67,12 +69,16 @@ def _best_of_shard(k: int):
             return pd.DataFrame({"question_id": [], "chunk_id": [], "score": []})
         chunks = chunks.sort_values("chunk_id")  # so that a stable order by score puts smaller ids first
         asked, held = (np.stack(side["embedding"].to_numpy()).astype(np.float64) for side in (questions, chunks))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = (asked @ held.T) / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1))
-        best = np.argsort(-np.where(np.isnan(scores), -np.inf, scores), axis=1, kind="stable")[:, :k]
-        return pd.DataFrame({"question_id": np.repeat(questions["question_id"].to_numpy(), best.shape[1]),
-                             "chunk_id": chunks["chunk_id"].to_numpy()[best.ravel()],
-                             "score": np.take_along_axis(scores, best, axis=1).ravel()})
+        lengths, parts = np.linalg.norm(held, axis=1), []
+        for at in range(0, len(asked), SCORED_AT_ONCE):
+            some = asked[at:at + SCORED_AT_ONCE]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                scores = (some @ held.T) / np.outer(np.linalg.norm(some, axis=1), lengths)
+            best = np.argsort(-np.where(np.isnan(scores), -np.inf, scores), axis=1, kind="stable")[:, :k]
+            parts.append(pd.DataFrame({"question_id": np.repeat(questions["question_id"].to_numpy()[at:at + len(some)], best.shape[1]),
+                                       "chunk_id": chunks["chunk_id"].to_numpy()[best.ravel()],
+                                       "score": np.take_along_axis(scores, best, axis=1).ravel()}))
+        return pd.concat(parts)
 
     return score
 
