@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -70,6 +73,20 @@ def test_repeated_strings(documents, monkeypatch, crowded):
         assert (rows[doc_id].n_removed, bytes(rows[doc_id].kept)) == (len(gone), kept)
 
 
+@pytest.mark.parametrize("step", [suffixes._single_strings, suffixes._covered])
+def test_memory_for_repeated_strings_does_not_follow_the_batch(step):
+    # Made-up stretches of 30 strings, each under an anchor of its own.
+    n, rng = 16_000, np.random.default_rng(1)
+    batch = pa.RecordBatch.from_pydict({
+        "anchor": np.arange(n), "doc_id": np.arange(n), "start": np.zeros(n, dtype=np.int64), "strings": np.full(n, 30, dtype=np.int32),
+        "text": [rng.bytes(129) for _ in range(n)]})
+    tracemalloc.start()
+    rows = sum(out.num_rows for out in step(100)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == (30 * n if step is suffixes._single_strings else 0) and peak < 40 << 20
+
+
 def test_near_duplicates(documents, nothing):
     rows = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents).collect()}
     assert rows == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 1}
