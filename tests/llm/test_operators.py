@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from tripflow.llm import chat, contamination, identifiers, mixing, near_duplicates, neighbours, phrases, quality, suffixes, tokens
+from tripflow.session import checkpoint_root
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS[:120])
@@ -184,3 +186,15 @@ def test_texts_that_repeat_a_word_are_poor(spark):
         [(i, int(i % 5 > 0), 0) for i in range(400)], "doc_id long, quality int, toxic int"))
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert not any(i % 5 == 0 for i in ids) and len(ids) > 310
+
+
+def test_models_leave_nothing_on_disk(spark):
+    # Made-up words; half of the texts are labelled poor.
+    rng, root = random.Random(3), Path(checkpoint_root(spark).removeprefix("file:")) / "tripflow"
+    rows = [(i, " ".join(rng.choices(["ta", "re", "li", "mo", "ne", "su"], k=20)), "en") for i in range(40)]
+    before = set(root.glob("*"))
+    kept = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.createDataFrame(
+        [(i, i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int"))
+    left = {path.name.rpartition("-")[0] for path in set(root.glob("*")) - before}
+    assert kept.count() and left == {"telling_pieces", "measures"}
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
