@@ -198,3 +198,30 @@ def test_models_leave_nothing_on_disk(spark):
     left = {path.name.rpartition("-")[0] for path in set(root.glob("*")) - before}
     assert kept.count() and left == {"telling_pieces", "measures"}
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_models_hold_one_range_of_words_at_a_time(spark, monkeypatch):
+    # Made-up words; a third of the texts are labelled poor.
+    rng, words = random.Random(4), [f"{x}{y}" for x in "bdfgklmnprst" for y in ("a", "e", "i", "o", "u")]
+    rows = [(i, " ".join(rng.choices(words[:20 if i % 3 else None], k=40)), "en") for i in range(90)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    sizes, store = [], quality.Scratch.store
+
+    def counted(self, df, name):
+        stored = store(self, df, name)
+        sizes.extend([stored.count()] if name == "grams" else [])
+        return stored
+
+    def measured():
+        sizes.clear()
+        scores = quality.score(documents, labels, quality.Scratch(spark))
+        return {r.doc_id: (r.perplexity, r.poor) for r in scores.collect()}, list(sizes)
+
+    monkeypatch.setattr(quality.Scratch, "store", counted)
+    whole, all_grams = measured()
+    monkeypatch.setattr(quality, "RANGE_BYTES", 1)
+    ranged, some_grams = measured()
+    assert len(all_grams) == 1 and sum(some_grams) == all_grams[0] and max(some_grams) < all_grams[0] / 2
+    assert len(whole) == 90 and whole.keys() == ranged.keys()
+    assert all(ranged[i] == pytest.approx(whole[i], rel=1e-9, abs=1e-9) for i in whole)
